@@ -8,8 +8,28 @@ operators; nothing runs until the caller writes or collects the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tastegraph.operators import counts, models, pairs
+from pyspark.sql import functions as F
+
+from tastegraph.operators import (
+    catalog,
+    counts,
+    events,
+    factors,
+    graph,
+    models,
+    pairs,
+    similarity,
+    sketches,
+    split,
+)
+from tastegraph.operators import evaluate as ev
+from tastegraph.plans import deliveries as delivery_plan
+from tastegraph.plans import evaluation
+from tastegraph.plans import models as model_plan
+from tastegraph.plans import splits as split_plan
+from tastegraph.sources import lines, text_files
+from tastegraph.sources.stage import StageStore
+from tastegraph.sources.text_files import read_evaluation_csv, write_csv
 from tastegraph.tables import read_table
 
 
@@ -87,3 +107,314 @@ def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ar_top10_imported(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ar_top_k(read_table(spark, data_dir, "rule_imports"), 10)
+
+
+# ---------------------------------------------------------------------------
+# Splits and held-out evaluation
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "test_panel")
+
+
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.sample_users(_taste(spark, data_dir), fraction=0.001, max_users=1000, seed=42)
+
+
+def holdout_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.holdout_interactions(_taste(spark, data_dir), _panel(spark, data_dir))
+
+
+def training_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.training_not_in(_taste(spark, data_dir), _panel(spark, data_dir))
+
+
+def training_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.training_anti_join(_taste(spark, data_dir), _panel(spark, data_dir))
+
+
+def lowercase_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.lowercase_split(_taste(spark, data_dir), _panel(spark, data_dir))
+
+
+def number_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.number_history(holdout_interactions(spark, data_dir))
+
+
+def seed_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.seed_half(number_history(spark, data_dir))
+
+
+def target_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.target_half(number_history(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "train_test_split")
+    return split_plan.train_test_split(_taste(spark, data_dir), store, f"{store.location}/exports/test_set")
+
+
+def _held_out(spark: SparkSession, data_dir: str, job: str):
+    store = StageStore.fresh(spark, job)
+    return store, evaluation.write_split(_taste(spark, data_dir), _panel(spark, data_dir), store)
+
+
+def evaluate_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "evaluate_cf")
+    return evaluation.evaluate_written("cf", held_out, store)
+
+
+def evaluate_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "evaluate_nb")
+    return evaluation.evaluate_written("nb", held_out, store)
+
+
+def evaluate_ar(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "evaluate_ar")
+    return evaluation.evaluate_written("ar", held_out, store)
+
+
+def evaluate_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "evaluate_popularity")
+    return evaluation.evaluate_popularity_written(held_out, store)
+
+
+def popularity_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    training = split.training_anti_join(_taste(spark, data_dir), _panel(spark, data_dir))
+    return models.popularity_top_k(training, 10)
+
+
+def hit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "hit_metrics")
+    flagged = store.save(evaluation.evaluate_written("cf", held_out, store), "cf_evaluation")
+    return ev.hit_metrics(flagged, held_out.targets, "cf", 10)
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "compare_models")
+    return evaluation.compare_written(held_out, store)
+
+
+def nb_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "nb_factor_sweep")
+    return evaluation.nb_factor_sweep(held_out, store)
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "holdout_evaluation")
+    return evaluation.holdout_evaluation(
+        _taste(spark, data_dir), _panel(spark, data_dir), store, f"{store.location}/exports"
+    )
+
+
+def export_evaluation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "export_evaluation_csv")
+    flagged = evaluation.evaluate_written("cf", held_out, store)
+    folder = f"{store.location}/exports/cf_evaluation"
+    write_csv(flagged, folder, mode="error")
+    write_csv(flagged, folder, mode="overwrite")
+    return read_evaluation_csv(spark, folder, flagged.schema)
+
+
+def user_top10_from_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    taste, panel = _taste(spark, data_dir), _panel(spark, data_dir)
+    history = split.holdout_interactions(taste, panel).where(F.col("song_id").isNotNull())
+    return similarity.user_top_k_from_pairs(history, split.training_anti_join(taste, panel), 10)
+
+
+def similar_users_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_users_top_k(_taste(spark, data_dir), _panel(spark, data_dir), 10)
+
+
+def latent_factor_song_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "latent_factor_song_vectors")
+    return factors.song_vectors(_taste(spark, data_dir), store)
+
+
+def latent_factor_user_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, held_out = _held_out(spark, data_dir, "latent_factor_user_top10")
+    return factors.panel_top_k(held_out, store, 10)
+
+
+# ---------------------------------------------------------------------------
+# Models on all data and their whole jobs
+
+def listening_log_to_cf_nb_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "listening_models")
+    return model_plan.cf_nb_models(_taste(spark, data_dir), store)
+
+
+def rule_mining_to_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "rule_mining")
+    return model_plan.rule_mining(
+        _taste(spark, data_dir), _panel(spark, data_dir), store, f"{store.location}/exports/rules"
+    )
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "recommendation_coverage")
+    return model_plan.coverage(_taste(spark, data_dir), store)
+
+
+def jaccard_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.jaccard_top_k(_taste(spark, data_dir), 10)
+
+
+def cosine_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.cosine_top_k(_taste(spark, data_dir), 10)
+
+
+def song_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs_ = pairs.cooccurrence_users(_taste(spark, data_dir))
+    edges = pairs_.select(F.col("driver_id").alias("src"), F.col("also_id").alias("dst"), F.col("co_count").alias("weight"))
+    return graph.pagerank(edges)
+
+
+def song_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    links = pairs.cooccurrence_users(_taste(spark, data_dir)).where(
+        (F.col("co_count") >= 3) & (F.col("driver_id") < F.col("also_id"))
+    )
+    return graph.connected_components(links.select(F.col("driver_id").alias("src"), F.col("also_id").alias("dst")))
+
+
+# ---------------------------------------------------------------------------
+# Sketches
+
+def approx_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_item_listeners(_taste(spark, data_dir))
+
+
+def approx_total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_total_users(_taste(spark, data_dir))
+
+
+def approx_play_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_play_count_quantiles(_taste(spark, data_dir))
+
+
+def minhash_similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.minhash_similar_songs(_taste(spark, data_dir))
+
+
+def sampled_cooccurrence_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sampled_cooccurrence_estimate(_taste(spark, data_dir))
+
+
+def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(events.dedup_events(read_table(spark, data_dir, "play_events")))
+
+
+# ---------------------------------------------------------------------------
+# Catalog and data quality
+
+def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "songs")
+
+
+def catalog_song_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_song_entries(_songs(spark, data_dir))
+
+
+def catalog_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_duplicate_songs(_songs(spark, data_dir))
+
+
+def cold_start_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.cold_start_songs(_songs(spark, data_dir), _taste(spark, data_dir))
+
+
+def orphan_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.orphan_triplets(_taste(spark, data_dir), _songs(spark, data_dir))
+
+
+def taste_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.taste_quality_report(_taste(spark, data_dir), _songs(spark, data_dir))
+
+
+def cf_top10_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.with_titles(cf_top10(spark, data_dir), _songs(spark, data_dir))
+
+
+def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries = catalog.catalog_song_entries(_songs(spark, data_dir))
+    return similarity.artist_cooccurrence(_taste(spark, data_dir), entries, 10)
+
+
+# ---------------------------------------------------------------------------
+# Deliveries, imports and exports
+
+def scan_taste_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.scan_taste_tsv(read_table(spark, data_dir, "taste_lines"))
+
+
+def load_taste_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "load_taste")
+    return delivery_plan.load_taste(read_table(spark, data_dir, "taste_lines"), store)
+
+
+def load_catalog_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "load_catalog")
+    return delivery_plan.load_catalog(read_table(spark, data_dir, "song_lines"), store)
+
+
+def delivery_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = lines.load_taste_lines(read_table(spark, data_dir, "taste_lines"))
+    return delivery_plan.new_listeners(parsed, _taste(spark, data_dir))
+
+
+def taste_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "taste_delta_upsert")
+    return delivery_plan.taste_delta_upsert(
+        _taste(spark, data_dir), read_table(spark, data_dir, "taste_lines"), store
+    )
+
+
+def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "catalog_upsert")
+    return delivery_plan.catalog_upsert(
+        _songs(spark, data_dir), read_table(spark, data_dir, "song_lines"), store
+    )
+
+
+def scan_rules_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_files.scan_rules(read_table(spark, data_dir, "rule_imports"), narrow=False)
+
+
+def export_rules_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "export_rules")
+    folder = f"{store.location}/exports/rules"
+    left_out = text_files.export_rules(read_table(spark, data_dir, "rule_imports"), folder)
+    store.save(left_out, "rules_left_out")
+    return text_files.read_rules_csv(spark, folder)
+
+
+def export_holdout_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "export_holdout")
+    folder = f"{store.location}/exports/test_set"
+    rows = holdout_interactions(spark, data_dir)
+    store.save(text_files.export_holdout(rows, folder), "test_set_left_out")
+    return text_files.read_holdout_csv(spark, folder)
+
+
+def save_stage_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "save_stage_modes")
+    return delivery_plan.save_stage_modes(_taste(spark, data_dir), store)
+
+
+# ---------------------------------------------------------------------------
+# Play events in batch
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "play_events")
+
+
+def daily_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.daily_trending(_events(spark, data_dir), 10)
+
+
+def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.listening_sessions(_events(spark, data_dir))
+
+
+def daily_partitioned_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = StageStore.fresh(spark, "daily_triplets")
+    return delivery_plan.daily_partitioned_triplets(_events(spark, data_dir), f"{store.location}/daily_triplets")

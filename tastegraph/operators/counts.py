@@ -102,14 +102,15 @@ def play_count_histogram(taste: DataFrame) -> DataFrame:
     spark = taste.sparkSession
     # The nine bucket names are a fixed nine-row table; the counts join onto it.
     all_buckets = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "bucket string, pos int")
-    total = taste.agg(F.count(F.lit(1)).alias("total"))
+    total = taste.agg(F.count(F.lit(1))).scalar()
+    n_rows = F.coalesce("n_rows", F.lit(0)).cast("bigint")
     return (
         all_buckets.join(counts, "bucket", "left")
-        .crossJoin(F.broadcast(total))
+        .orderBy("pos")
         .select(
             "bucket",
-            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-            F.try_divide(F.coalesce("n_rows", F.lit(0)).cast("double"), F.col("total")).alias("share"),
+            n_rows.alias("n_rows"),
+            F.try_divide(n_rows.cast("double"), total).alias("share"),
         )
     )
 

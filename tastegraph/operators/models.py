@@ -41,14 +41,20 @@ def cf_top_k(pairs: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(*CF_COLUMNS)
 
 
-def nb_scores(taste: DataFrame, factor: float = 0.1, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def nb_scores(
+    taste: DataFrame,
+    factor: float = 0.1,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    keep_driver_rows: bool = False,
+) -> DataFrame:
     """Conditional scores of the candidates that pass the driver's threshold.
 
     ``c`` is the row-pair ``co_count``; a pair is kept when
     ``c > factor * r(d)`` exactly, ``r(d)`` being the driver's rows with a play
     count.  ``p_y = c / n(a)`` uses the candidate's distinct listeners,
     ``p_n = (N - c) / N`` the distinct users of the table, and
-    ``adjust_p = p_y / p_n`` is NULL when ``p_n`` is 0.
+    ``adjust_p = p_y / p_n`` is NULL when ``p_n`` is 0.  ``keep_driver_rows``
+    adds ``driver_rows`` so that stricter factors can filter the result later.
     """
     pairs = unordered_pairs(taste, with_song_stats=True, block_size=block_size)
     directed = directed_pairs(
@@ -59,17 +65,24 @@ def nb_scores(taste: DataFrame, factor: float = 0.1, block_size: int = DEFAULT_B
             "n_listeners": ("listeners_hi", "listeners_lo"),
         },
     )
+    return nb_scores_from_pairs(directed, taste, factor, keep_driver_rows)
+
+
+def nb_scores_from_pairs(
+    directed: DataFrame, taste: DataFrame, factor: float = 0.1, keep_driver_rows: bool = False
+) -> DataFrame:
+    """:func:`nb_scores` over directed pairs that carry ``driver_rows`` and ``n_listeners``."""
     kept = directed.where(greater_than_share("co_count", factor, "driver_rows"))
-    n = total_users(taste)
+    n_users = total_users(taste).scalar()
     c = F.col("co_count").cast("double")
     p_y = c / F.col("n_listeners").cast("double")
     p_n = (F.col("n_users").cast("double") - c) / F.col("n_users").cast("double")
     return (
-        kept.crossJoin(F.broadcast(n))
+        kept.withColumn("n_users", n_users)
         .withColumn("p_y", p_y)
         .withColumn("p_n", p_n)
         .withColumn("adjust_p", F.try_divide(F.col("p_y"), F.col("p_n")))
-        .select(*NB_SCORE_COLUMNS)
+        .select(*NB_SCORE_COLUMNS, *(["driver_rows"] if keep_driver_rows else []))
     )
 
 
@@ -103,13 +116,9 @@ def association_rules(
     be in no kept rule, so it is removed before pairs are formed.
     """
     baskets = user_song_counts(taste).select("user_id", "song_id")
-    n_baskets = baskets.agg(F.count_distinct("user_id").alias("n_baskets"))
+    n_baskets = baskets.agg(F.count_distinct("user_id")).scalar()
     listeners = baskets.groupBy("song_id").agg(F.count(F.lit(1)).alias("n_song"))
-    frequent = (
-        listeners.crossJoin(F.broadcast(n_baskets))
-        .where(at_least_share("n_song", min_support, "n_baskets"))
-        .select("song_id")
-    )
+    frequent = listeners.where(at_least_share("n_song", min_support, n_baskets)).select("song_id")
     kept = baskets.join(frequent, "song_id", "left_semi")
     pairs = unordered_pairs(
         kept.withColumn("play_count", F.lit(1)), with_song_stats=True, block_size=block_size
@@ -121,7 +130,7 @@ def association_rules(
             "n_pre": ("listeners_lo", "listeners_hi"),
             "n_post": ("listeners_hi", "listeners_lo"),
         },
-    ).crossJoin(F.broadcast(n_baskets))
+    ).withColumn("n_baskets", n_baskets)
     rules = directed.where(
         at_least_share("c", min_support, "n_baskets") & at_least_share("c", min_confidence, "n_pre")
     )

@@ -22,8 +22,10 @@ IF_EXISTS_MODES = ("error", "ignore", "overwrite")
 def shared_work_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stage tables.
 
-    Read from the session (``spark.checkpoint.dir`` or a directory set with
-    ``setCheckpointDir``); a job without one cannot persist anything safely.
+    Read from the session: ``spark.checkpoint.dir`` or a folder set with
+    ``setCheckpointDir``.  When neither is set, a folder inside the session's
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    made the checkpoint folder, so iterative jobs can checkpoint too.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -32,9 +34,9 @@ def shared_work_root(spark: SparkSession) -> str:
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/tastegraph_work"
+        sc.setCheckpointDir(f"{root}/checkpoints")
     return root.rstrip("/")
 
 
@@ -80,6 +82,22 @@ class StageStore:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def publish(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace ``table`` atomically and return its new contents.
+
+        The rows are written as a new version table first; only then is the
+        view named ``table`` repointed to it, a single catalog update.  A
+        reader sees the old or the new version, never a partial write, and a
+        failed write leaves the published table untouched.  ``df`` may read
+        the table it replaces.  Earlier versions are kept.
+        """
+        version = f"{_safe_name(table)}__v{uuid.uuid4().hex[:12]}"
+        self.save(df, version, "error")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT * FROM {self.name(version)}"
+        )
+        return self.table(table)
+
 
 def save_stage(
     df: DataFrame, store: StageStore, table: str, if_exists: str = "error"

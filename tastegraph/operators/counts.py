@@ -125,3 +125,44 @@ def taste_dedup_merge(taste: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_source_rows"),
         )
     )
+
+
+# Reference SQL of the exact results above, over a view named ``taste``.
+DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM taste"
+TOTAL_USERS_SQL = "SELECT count(DISTINCT user_id) AS n_users FROM taste"
+ITEM_LISTENERS_SQL = """
+SELECT song_id AS item_id, count(DISTINCT user_id) AS n_listeners
+FROM taste GROUP BY song_id
+"""
+DRIVER_THRESHOLDS_SQL = """
+SELECT song_id AS item_id, count(play_count) AS n_rows,
+       CAST(count(play_count) AS DOUBLE) / 10 AS threshold
+FROM taste GROUP BY song_id
+"""
+SONG_PLAY_STATS_SQL = """
+SELECT song_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_listeners,
+       CAST(sum(play_count) AS BIGINT) AS total_plays, max(play_count) AS max_plays
+FROM taste WHERE song_id IS NOT NULL GROUP BY song_id
+"""
+USER_HISTORY_STATS_SQL = """
+SELECT user_id, count(DISTINCT song_id) AS n_songs, CAST(sum(play_count) AS BIGINT) AS total_plays,
+       count(*) AS n_rows, count(DISTINCT song_id) * (count(DISTINCT song_id) - 1) AS n_pairs
+FROM taste WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+PLAY_COUNT_HISTOGRAM_SQL = """
+WITH b(bucket, pos) AS (VALUES ('null', 0), ('<=0', 1), ('1', 2), ('2', 3), ('3-5', 4),
+                               ('6-10', 5), ('11-100', 6), ('101-1000', 7), ('>1000', 8)),
+t AS (SELECT CASE WHEN play_count IS NULL THEN 'null' WHEN play_count <= 0 THEN '<=0'
+                  WHEN play_count = 1 THEN '1' WHEN play_count = 2 THEN '2'
+                  WHEN play_count <= 5 THEN '3-5' WHEN play_count <= 10 THEN '6-10'
+                  WHEN play_count <= 100 THEN '11-100' WHEN play_count <= 1000 THEN '101-1000'
+                  ELSE '>1000' END AS bucket FROM taste),
+c AS (SELECT bucket, count(*) AS n FROM t GROUP BY bucket)
+SELECT b.bucket, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows,
+       coalesce(c.n, 0) / NULLIF((SELECT count(*) FROM taste), 0) AS share
+FROM b LEFT JOIN c USING (bucket)
+"""
+TASTE_DEDUP_MERGE_SQL = """
+SELECT user_id, song_id, CAST(sum(play_count) AS BIGINT) AS play_count, count(*) AS n_source_rows
+FROM taste WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY user_id, song_id
+"""

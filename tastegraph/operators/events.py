@@ -79,3 +79,40 @@ def listening_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("n_plays"),
         F.count_distinct("song_id").alias("n_songs"),
     ).drop("session")
+
+
+# Reference SQL of the exact event results, over a view ``play_events``.
+UNIQUE_EVENTS_SQL = """
+SELECT event_id, user_id, song_id, played_at, received_at, ms_played, client FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS copy_no FROM play_events)
+WHERE copy_no = 1
+"""
+STREAM_PLAY_TRIPLETS_SQL = """
+SELECT user_id, song_id, count(*) AS play_count FROM (""" + UNIQUE_EVENTS_SQL + """)
+WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY user_id, song_id
+"""
+DAILY_PARTITIONED_TRIPLETS_SQL = """
+SELECT CAST(timezone('UTC', played_at) AS DATE) AS day, user_id, song_id, count(*) AS plays
+FROM (""" + UNIQUE_EVENTS_SQL + """)
+WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+LATE_EVENT_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT event_id, user_id, song_id, played_at, received_at,
+         CASE WHEN song_id IS NULL THEN 'no_song' WHEN user_id IS NULL THEN 'no_user'
+              WHEN received_at < played_at THEN 'skew'
+              WHEN received_at - played_at > INTERVAL 24 HOURS THEN 'late' END AS reason
+  FROM play_events) WHERE reason IS NOT NULL
+"""
+HOURLY_SONG_PLAYS_SQL = """
+SELECT date_trunc('hour', played_at) AS window_start, song_id, count(*) AS plays,
+       count(DISTINCT user_id) AS listeners
+FROM (""" + UNIQUE_EVENTS_SQL + """)
+WHERE song_id IS NOT NULL AND received_at <= date_trunc('hour', played_at) + INTERVAL 3 HOURS
+GROUP BY 1, 2
+"""
+INCREMENTAL_PAIR_COUNTS_SQL = """
+WITH l AS (SELECT DISTINCT user_id, song_id FROM play_events WHERE user_id IS NOT NULL AND song_id IS NOT NULL)
+SELECT x.song_id AS driver_id, y.song_id AS also_id, count(*) AS co_count
+FROM l x JOIN l y ON x.user_id = y.user_id AND x.song_id <> y.song_id GROUP BY 1, 2
+"""

@@ -180,3 +180,60 @@ def popularity_top_k(taste: DataFrame, k: int = 10) -> DataFrame:
     best = counts.orderBy(F.desc("n_listeners"), F.asc("song_id")).limit(k)
     order = Window.orderBy(F.desc("n_listeners"), F.asc("song_id"))
     return best.select("song_id", "n_listeners", F.row_number().over(order).alias("rank"))
+
+
+# Reference SQL of the models, ties broken as the operators break them.
+CF_TOP10_SQL = """
+WITH c AS (
+  SELECT x.song_id AS driver_id, y.song_id AS also_id, count(y.play_count) AS co_count
+  FROM taste x JOIN taste y ON x.user_id = y.user_id
+  WHERE x.song_id <> y.song_id GROUP BY 1, 2 HAVING count(y.play_count) >= 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY co_count DESC, also_id) AS rank FROM c)
+SELECT driver_id, also_id, co_count, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""
+NB_SCORES_SQL = """
+WITH c AS (
+  SELECT x.song_id AS driver_id, y.song_id AS also_id, count(y.play_count) AS co_count
+  FROM taste x JOIN taste y ON x.user_id = y.user_id
+  WHERE x.song_id <> y.song_id GROUP BY 1, 2 HAVING count(y.play_count) >= 1),
+r AS (SELECT song_id, count(play_count) AS n_rows FROM taste GROUP BY 1),
+n AS (SELECT song_id, count(DISTINCT user_id) AS n_listeners FROM taste GROUP BY 1),
+u AS (SELECT count(DISTINCT user_id) AS n_users FROM taste)
+SELECT c.driver_id, c.also_id, c.co_count, n.n_listeners, u.n_users,
+       c.co_count / n.n_listeners AS p_y,
+       (u.n_users - c.co_count) / u.n_users AS p_n,
+       (c.co_count / n.n_listeners) / NULLIF((u.n_users - c.co_count) / u.n_users, 0) AS adjust_p
+FROM c JOIN r ON c.driver_id = r.song_id JOIN n ON c.also_id = n.song_id CROSS JOIN u
+WHERE c.co_count * 10 > r.n_rows
+"""
+NB_TOP10_SQL = """
+WITH s AS (""" + NB_SCORES_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY driver_id
+        ORDER BY adjust_p DESC NULLS LAST, co_count DESC, also_id) AS rank FROM s)
+SELECT driver_id, also_id, co_count, adjust_p, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""
+CF_TOP10_THRESHOLDED_SQL = """
+WITH s AS (""" + NB_SCORES_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY co_count DESC, also_id) AS rank FROM s)
+SELECT driver_id, also_id, co_count, adjust_p, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""
+ASSOCIATION_RULES_SQL = """
+WITH b AS (SELECT DISTINCT user_id, song_id FROM taste WHERE user_id IS NOT NULL AND song_id IS NOT NULL),
+nb AS (SELECT count(DISTINCT user_id) AS n FROM b),
+ns AS (SELECT song_id, count(*) AS k FROM b GROUP BY 1),
+c AS (SELECT x.song_id AS a, y.song_id AS b, count(*) AS c
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.song_id <> y.song_id GROUP BY 1, 2)
+SELECT c.a AS prerule, c.b AS postrule, c.c / nb.n AS support, c.c / na.k AS confidence,
+       (c.c / na.k) / (nb2.k / nb.n) AS lift
+FROM c JOIN ns na ON c.a = na.song_id JOIN ns nb2 ON c.b = nb2.song_id CROSS JOIN nb
+WHERE c.c * 100000 >= nb.n AND c.c * 5 >= na.k
+"""
+AR_TOP10_MINED_SQL = """
+WITH rules AS (""" + ASSOCIATION_RULES_SQL + """),
+r AS (SELECT prerule AS driver_id, postrule AS also_id, confidence,
+        row_number() OVER (PARTITION BY prerule ORDER BY confidence DESC NULLS LAST, postrule) AS rank FROM rules)
+SELECT driver_id, also_id, confidence, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""
+RULE_LABELS_SQL = """
+SELECT prerule || ' => ' || postrule AS rule, support, confidence, lift FROM rule_imports
+"""

@@ -175,3 +175,18 @@ def cooccurrence_users(taste: DataFrame, min_count: int = 1, **kw) -> DataFrame:
     pairs = unordered_pairs(taste, **kw)
     out = directed_pairs(pairs, {"co_count": ("n_users", "n_users")})
     return out.where(F.col("co_count") >= min_count) if min_count > 1 else out
+
+
+# Reference SQL: the plain self-join the blocked plan must agree with.
+COOCCURRENCE_ROWS_SQL = """
+SELECT x.song_id AS driver_id, y.song_id AS also_id, count(y.play_count) AS co_count
+FROM taste x JOIN taste y ON x.user_id = y.user_id
+WHERE x.song_id <> y.song_id
+GROUP BY 1, 2 HAVING count(y.play_count) >= 1
+"""
+COOCCURRENCE_USERS_SQL = """
+SELECT x.song_id AS driver_id, y.song_id AS also_id, count(DISTINCT x.user_id) AS co_count
+FROM taste x JOIN taste y ON x.user_id = y.user_id
+WHERE x.song_id <> y.song_id
+GROUP BY 1, 2
+"""

@@ -148,3 +148,35 @@ def seed_half(numbered: DataFrame, ratio: float = 0.5) -> DataFrame:
 def target_half(numbered: DataFrame, ratio: float = 0.5) -> DataFrame:
     """The half to predict: ``rank > n_items * ratio`` (``ceil(n / 2)`` songs at 0.5)."""
     return numbered.where(F.col("rank") > F.col("n_items") * F.lit(ratio))
+
+
+# Reference SQL of the exact splits, over views ``taste`` and ``test_panel``.
+HOLDOUT_INTERACTIONS_SQL = """
+SELECT user_id, song_id, play_count FROM taste
+WHERE user_id IN (SELECT user_id FROM test_panel)
+"""
+TRAINING_NOT_IN_SQL = """
+SELECT user_id, song_id, play_count FROM taste
+WHERE user_id NOT IN (SELECT user_id FROM test_panel)
+"""
+TRAINING_ANTI_JOIN_SQL = """
+SELECT t.user_id, t.song_id, t.play_count FROM taste t
+LEFT JOIN (SELECT DISTINCT user_id FROM test_panel) p ON t.user_id = p.user_id
+WHERE p.user_id IS NULL
+"""
+LOWERCASE_SPLIT_SQL = """
+SELECT CASE WHEN lower(t.user_id) IN (SELECT user_id FROM test_panel) THEN 'test' ELSE 'train' END AS side,
+       lower(t.user_id) AS user_id, t.song_id, t.play_count
+FROM taste t
+"""
+NUMBER_HISTORY_SQL = """
+WITH h AS (
+  SELECT user_id, song_id, CAST(sum(play_count) AS INTEGER) AS play_count FROM taste
+  WHERE user_id IN (SELECT user_id FROM test_panel) AND song_id IS NOT NULL
+  GROUP BY user_id, song_id)
+SELECT user_id, count(*) OVER (PARTITION BY user_id) AS n_items, song_id, play_count,
+       row_number() OVER (PARTITION BY user_id ORDER BY md5('42:' || user_id || ':' || song_id), song_id) AS rank
+FROM h
+"""
+SEED_HALF_SQL = "SELECT * FROM (" + NUMBER_HISTORY_SQL + ") WHERE rank * 2 <= n_items"
+TARGET_HALF_SQL = "SELECT * FROM (" + NUMBER_HISTORY_SQL + ") WHERE rank * 2 > n_items"

@@ -3,9 +3,48 @@
 Each statement is written from the definition of the result, over views
 named after the input tables (``taste``, ``songs``, ...), in a dialect that
 DuckDB runs; tests compare the Spark jobs against them.  The statements
-live beside the operators they check; this module only gathers them.
+live beside the operators they check; this module only gathers them under
+the job names.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from tastegraph.operators import catalog, counts, events, models, pairs, split
+
+ORACLE_SQL: dict[str, str] = {
+    "distinct_users": counts.DISTINCT_USERS_SQL,
+    "total_users": counts.TOTAL_USERS_SQL,
+    "item_listeners": counts.ITEM_LISTENERS_SQL,
+    "driver_thresholds": counts.DRIVER_THRESHOLDS_SQL,
+    "song_play_stats": counts.SONG_PLAY_STATS_SQL,
+    "user_history_stats": counts.USER_HISTORY_STATS_SQL,
+    "play_count_histogram": counts.PLAY_COUNT_HISTOGRAM_SQL,
+    "taste_dedup_merge": counts.TASTE_DEDUP_MERGE_SQL,
+    "cooccurrence_rows": pairs.COOCCURRENCE_ROWS_SQL,
+    "cooccurrence_users": pairs.COOCCURRENCE_USERS_SQL,
+    "cf_top10": models.CF_TOP10_SQL,
+    "nb_scores": models.NB_SCORES_SQL,
+    "nb_top10": models.NB_TOP10_SQL,
+    "cf_top10_thresholded": models.CF_TOP10_THRESHOLDED_SQL,
+    "association_rules": models.ASSOCIATION_RULES_SQL,
+    "ar_top10_mined": models.AR_TOP10_MINED_SQL,
+    "rule_labels": models.RULE_LABELS_SQL,
+    "holdout_interactions": split.HOLDOUT_INTERACTIONS_SQL,
+    "training_not_in": split.TRAINING_NOT_IN_SQL,
+    "training_anti_join": split.TRAINING_ANTI_JOIN_SQL,
+    "lowercase_split": split.LOWERCASE_SPLIT_SQL,
+    "number_history": split.NUMBER_HISTORY_SQL,
+    "seed_half": split.SEED_HALF_SQL,
+    "target_half": split.TARGET_HALF_SQL,
+    "catalog_song_entries": catalog.CATALOG_SONG_ENTRIES_SQL,
+    "cold_start_songs": catalog.COLD_START_SONGS_SQL,
+    "orphan_triplets": catalog.ORPHAN_TRIPLETS_SQL,
+    "taste_quality_report": catalog.TASTE_QUALITY_REPORT_SQL,
+    "stream_event_dedup": events.UNIQUE_EVENTS_SQL,
+    "stream_play_triplets": events.STREAM_PLAY_TRIPLETS_SQL,
+    "stream_restart_exactly_once": events.STREAM_PLAY_TRIPLETS_SQL,
+    "daily_partitioned_triplets": events.DAILY_PARTITIONED_TRIPLETS_SQL,
+    "late_event_quarantine": events.LATE_EVENT_QUARANTINE_SQL,
+    "hourly_song_plays": events.HOURLY_SONG_PLAYS_SQL,
+    "incremental_pair_counts": events.INCREMENTAL_PAIR_COUNTS_SQL,
+}

@@ -99,7 +99,7 @@ def train_test_split(
     return users, tagged
 
 
-def number_history(rows: DataFrame, seed: int = 42) -> DataFrame:
+def number_history(rows: DataFrame, seed: int = 42, order_by: str | None = None) -> DataFrame:
     """Number each user's distinct songs ``1..n_items`` in a seeded hash order.
 
     Repeated (user, song) rows are merged first (play counts summed).  The
@@ -108,14 +108,21 @@ def number_history(rows: DataFrame, seed: int = 42) -> DataFrame:
     in one task: songs are bucketed by the leading hex digits of their hash,
     each bucket is numbered on its own, and the bucket offsets come from a
     running sum over the per-bucket counts (at most 4,096 rows per user).
+    ``order_by`` names a column of the merged rows (``song_id`` or
+    ``play_count``) to number by instead, ties broken by song id; that
+    order is numbered per user in one window.
     """
     merged = (
         rows.where(F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("user_id", "song_id")
         .agg(F.sum("play_count").cast("int").alias("play_count"))
-        .withColumn("h", _seeded_hash(seed, "user_id", "song_id"))
-        .withColumn("bucket", F.substring("h", 1, HASH_BUCKET_DIGITS))
     )
+    if order_by is None:
+        merged = merged.withColumn("h", _seeded_hash(seed, "user_id", "song_id")).withColumn(
+            "bucket", F.substring("h", 1, HASH_BUCKET_DIGITS)
+        )
+    else:
+        merged = merged.withColumn("h", F.col(order_by)).withColumn("bucket", F.lit(""))
     sizes = merged.groupBy("user_id", "bucket").agg(F.count(F.lit(1)).alias("bucket_size"))
     running = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1

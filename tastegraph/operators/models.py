@@ -57,15 +57,7 @@ def nb_scores(
     adds ``driver_rows`` so that stricter factors can filter the result later.
     """
     pairs = unordered_pairs(taste, with_song_stats=True, block_size=block_size)
-    directed = directed_pairs(
-        pairs,
-        {
-            "co_count": ("rows_lo_hi", "rows_hi_lo"),
-            "driver_rows": ("counted_lo", "counted_hi"),
-            "n_listeners": ("listeners_hi", "listeners_lo"),
-        },
-    )
-    return nb_scores_from_pairs(directed, taste, factor, keep_driver_rows)
+    return nb_scores_from_pairs(nb_directed(pairs), taste, factor, keep_driver_rows)
 
 
 def nb_scores_from_pairs(
@@ -123,6 +115,21 @@ def association_rules(
     pairs = unordered_pairs(
         kept.withColumn("play_count", F.lit(1)), with_song_stats=True, block_size=block_size
     )
+    return rules_from_pairs(pairs, n_baskets, min_support, min_confidence)
+
+
+def basket_count(taste: DataFrame):
+    """The number of baskets (users with at least one song), as a scalar column."""
+    return user_song_counts(taste).agg(F.count_distinct("user_id")).scalar()
+
+
+def rules_from_pairs(
+    pairs: DataFrame, n_baskets, min_support: float = 0.00001, min_confidence: float = 0.20
+) -> DataFrame:
+    """Rules from an unordered pair table that carries ``n_users`` and listener counts.
+
+    Lets one written pair table serve all three models of an evaluation.
+    """
     directed = directed_pairs(
         pairs,
         {
@@ -146,6 +153,28 @@ def association_rules(
     )
 
 
+def nb_directed(pairs: DataFrame) -> DataFrame:
+    """Directed pairs with the columns the conditional score needs."""
+    return directed_pairs(
+        pairs,
+        {
+            "co_count": ("rows_lo_hi", "rows_hi_lo"),
+            "driver_rows": ("counted_lo", "counted_hi"),
+            "n_listeners": ("listeners_hi", "listeners_lo"),
+        },
+    )
+
+
+def models_from_pairs(pairs: DataFrame, taste: DataFrame, k: int = 10, factor: float = 0.1) -> dict:
+    """The CF, NB and AR top-k lists from one unordered pair table with song stats."""
+    directed = nb_directed(pairs)
+    return {
+        "cf": cf_top_k(directed.where(F.col("co_count") >= 1), k),
+        "nb": nb_top_k(nb_scores_from_pairs(directed, taste, factor), k),
+        "ar": ar_top_k(rules_from_pairs(pairs, basket_count(taste)), k),
+    }
+
+
 def label_rules(rules: DataFrame) -> DataFrame:
     """Display view: ``'A => B'`` (NULL when either side is NULL) and the three measures."""
     return rules.select(

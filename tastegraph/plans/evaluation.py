@@ -65,11 +65,28 @@ def build_model(name: str, training: DataFrame, k: int = 10, nb_factor: float =
 
 
 def evaluate_written(
-    name: str, held_out: HeldOutSplit, store: StageStore, if_exists: str = "error", k: int = 10
+    name: str,
+    held_out: HeldOutSplit,
+    store: StageStore,
+    if_exists: str = "error",
+    k: int = 10,
+    model: DataFrame | None = None,
 ) -> DataFrame:
     """Write model ``name`` built on the training rows, then flag its recommendations."""
-    model = store.save(build_model(name, held_out.training, k), f"{name}_top{k}", if_exists)
-    return ev.evaluate_model(model, held_out.seeds, held_out.targets, MODEL_SCORES[name])
+    built = model if model is not None else build_model(name, held_out.training, k)
+    written = store.save(built, f"{name}_top{k}", if_exists)
+    return ev.evaluate_model(written, held_out.seeds, held_out.targets, MODEL_SCORES[name])
+
+
+def shared_models(held_out: HeldOutSplit, store: StageStore, if_exists: str = "error", k: int = 10) -> dict:
+    """All three models from one written pair table of the training rows.
+
+    The quadratic pair count runs once instead of once per model.
+    """
+    pair_table = store.save(
+        pairs.unordered_pairs(held_out.training, with_song_stats=True), "training_pairs", if_exists
+    )
+    return models.models_from_pairs(pair_table, held_out.training, k)
 
 
 def evaluate_popularity_written(
@@ -84,10 +101,13 @@ def compare_written(
     held_out: HeldOutSplit, store: StageStore, if_exists: str = "error", k: int = 10
 ) -> DataFrame:
     """Hit metrics of all three models on one written split, side by side."""
+    built = shared_models(held_out, store, if_exists, k)
     evaluations = {}
     for name in ("cf", "nb", "ar"):
         evaluations[name] = store.save(
-            evaluate_written(name, held_out, store, if_exists, k), f"{name}_evaluation", if_exists
+            evaluate_written(name, held_out, store, if_exists, k, built[name]),
+            f"{name}_evaluation",
+            if_exists,
         )
     return ev.compare_models(evaluations, held_out.targets, k)
 
@@ -139,10 +159,13 @@ def holdout_evaluation(
     """
     keep = "ignore"
     held_out = write_split(taste, panel, store, seed, keep, write_training=True)
+    built = shared_models(held_out, store, keep, k)
     parts = []
     metrics = []
     for name in ("cf", "nb", "ar"):
-        flagged = store.save(evaluate_written(name, held_out, store, keep, k), f"{name}_evaluation", keep)
+        flagged = store.save(
+            evaluate_written(name, held_out, store, keep, k, built[name]), f"{name}_evaluation", keep
+        )
         write_csv(flagged, f"{export_dir}/{name}", mode="overwrite")
         metrics.append(ev.hit_metrics(flagged, held_out.targets, name, k))
         parts.append(

@@ -22,14 +22,7 @@ def cf_nb_models(taste: DataFrame, store: StageStore, k: int = 10, factor: float
         pairs.unordered_pairs(taste, with_song_stats=True), "song_pairs", "error"
     )
     store.save(item_listeners(taste), "song_listeners", "error")
-    directed = pairs.directed_pairs(
-        pair_table,
-        {
-            "co_count": ("rows_lo_hi", "rows_hi_lo"),
-            "driver_rows": ("counted_lo", "counted_hi"),
-            "n_listeners": ("listeners_hi", "listeners_lo"),
-        },
-    )
+    directed = models.nb_directed(pair_table)
     cf = store.save(
         models.cf_top_k(directed.where(F.col("co_count") >= 1), k), "cf_top10", "error"
     )
@@ -56,11 +49,8 @@ def rule_mining(
 
 def coverage(taste: DataFrame, store: StageStore, k: int = 10) -> DataFrame:
     """Share of the played songs each model can recommend, from the written lists."""
-    lists = {
-        "cf": models.cf_top_k(pairs.cooccurrence_rows(taste), k),
-        "nb": models.nb_top_k(models.nb_scores(taste), k),
-        "ar": models.ar_top_k(models.association_rules(taste), k),
-    }
+    pair_table = store.save(pairs.unordered_pairs(taste, with_song_stats=True), "song_pairs")
+    lists = models.models_from_pairs(pair_table, taste, k)
     n_songs = taste.agg(F.count_distinct("song_id")).scalar()
     parts = []
     for name, top in lists.items():

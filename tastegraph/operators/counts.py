@@ -46,17 +46,26 @@ def driver_thresholds(taste: DataFrame, factor: float = 0.1) -> DataFrame:
 
 
 def song_play_stats(taste: DataFrame) -> DataFrame:
-    """Per non-NULL song: rows, distinct listeners, total plays and the largest count."""
-    return (
+    """Per non-NULL song: rows, distinct listeners, total plays and the largest count.
+
+    Counted per (song, user) first, so the distinct count needs no expansion
+    of the input and every step combines partially before its shuffle.
+    """
+    per_listener = (
         taste.where(F.col("song_id").isNotNull())
-        .groupBy("song_id")
+        .groupBy("song_id", "user_id")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("user_id").alias("n_listeners"),
-            F.sum(F.col("play_count").cast("bigint")).alias("total_plays"),
-            F.max("play_count").alias("max_plays"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("play_count").cast("bigint")).alias("plays"),
+            F.max("play_count").alias("top"),
         )
     )
+    return per_listener.groupBy("song_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("user_id").alias("n_listeners"),
+        F.sum("plays").alias("total_plays"),
+        F.max("top").alias("max_plays"),
+    )
 
 
 def user_history_stats(taste: DataFrame) -> DataFrame:

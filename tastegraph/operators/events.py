@@ -49,11 +49,14 @@ def daily_triplets(events: DataFrame) -> DataFrame:
 
 def daily_trending(events: DataFrame, k: int = 10) -> DataFrame:
     """Per play day, the ``k`` songs with the most distinct listeners, with their plays."""
-    per_song = (
+    per_listener = (
         dedup_events(events)
         .where(F.col("song_id").isNotNull())
-        .groupBy(play_day().alias("day"), "song_id")
-        .agg(F.count_distinct("user_id").alias("listeners"), F.count(F.lit(1)).alias("plays"))
+        .groupBy(play_day().alias("day"), "song_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    per_song = per_listener.groupBy("day", "song_id").agg(
+        F.count("user_id").alias("listeners"), F.sum("plays").alias("plays")
     )
     ranked = top_k(per_song, ["day"], [F.desc("listeners"), F.desc("plays"), F.asc("song_id")], k)
     return ranked.select("day", "song_id", "listeners", "plays", "rank")
@@ -62,25 +65,50 @@ def daily_trending(events: DataFrame, k: int = 10) -> DataFrame:
 def listening_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per user: a new one starts after more than ``gap_minutes`` of silence.
 
-    Session starts are flagged with ``lag`` over each user's plays in time
-    order and numbered with a running sum; events at the same instant share
-    a session.
+    A user's plays are never ordered in one task.  They are split by play
+    day; each (user, day) is ordered on its own, and the first play of a
+    day looks back to the last play of the user's previous active day, read
+    from a per-day summary (one row per user and day).  Session numbers are
+    running counts of session starts: within the day, plus the starts of
+    all earlier days from the same summary.  Events at the same instant
+    share a session.
     """
-    plays = dedup_events(events).where(F.col("user_id").isNotNull())
-    by_time = Window.partitionBy("user_id").orderBy("played_at", "event_id")
-    prev = F.lag("played_at").over(by_time)
-    gap = F.col("played_at").cast("long") - prev.cast("long")
-    marked = plays.withColumn(
+    plays = (
+        dedup_events(events)
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", "song_id", "played_at", "event_id", play_day().alias("day"))
+    )
+    in_day = Window.partitionBy("user_id", "day").orderBy("played_at", "event_id")
+    days = plays.groupBy("user_id", "day").agg(F.max("played_at").alias("last_play"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = days.select("user_id", "day", F.lag("last_play").over(by_day).alias("prev_day_last"))
+    prev = F.coalesce(F.lag("played_at").over(in_day), F.col("prev_day_last"))
+    gap = F.col("played_at").cast("double") - prev.cast("double")
+    flagged = plays.join(days, ["user_id", "day"]).withColumn(
         "starts", F.when(prev.isNull() | (gap > gap_minutes * 60), 1).otherwise(0)
-    ).withColumn("session", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy("user_id", "session").agg(
-        F.min("played_at").alias("session_start"),
-        F.max("played_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n_plays"),
-        F.count_distinct("song_id").alias("n_songs"),
+    )
+    running = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = flagged.withColumn("day_session", F.sum("starts").over(running))
+    day_starts = flagged.groupBy("user_id", "day").agg(F.sum("starts").alias("n_starts"))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = day_starts.select(
+        "user_id", "day", F.coalesce(F.sum("n_starts").over(earlier), F.lit(0)).alias("offset")
+    )
+    numbered = flagged.join(offsets, ["user_id", "day"]).withColumn(
+        "session", F.col("offset") + F.col("day_session")
+    )
+    per_song = numbered.groupBy("user_id", "session", "song_id").agg(
+        F.min("played_at").alias("first"), F.max("played_at").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    return per_song.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("n").alias("n_plays"),
+        F.count("song_id").alias("n_songs"),
     ).drop("session")
 
 
+
 # Reference SQL of the exact event results, over a view ``play_events``.
 UNIQUE_EVENTS_SQL = """
 SELECT event_id, user_id, song_id, played_at, received_at, ms_played, client FROM (
@@ -116,3 +144,12 @@ WITH l AS (SELECT DISTINCT user_id, song_id FROM play_events WHERE user_id IS NO
 SELECT x.song_id AS driver_id, y.song_id AS also_id, count(*) AS co_count
 FROM l x JOIN l y ON x.user_id = y.user_id AND x.song_id <> y.song_id GROUP BY 1, 2
 """
+LISTENING_SESSIONS_SQL = """
+WITH e AS (SELECT * FROM (""" + UNIQUE_EVENTS_SQL + """) WHERE user_id IS NOT NULL),
+g AS (SELECT *, lag(played_at) OVER (PARTITION BY user_id ORDER BY played_at, event_id) AS prev FROM e),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR played_at - prev > INTERVAL 30 MINUTES THEN 1 ELSE 0 END)
+             OVER (PARTITION BY user_id ORDER BY played_at, event_id ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, min(played_at) AS session_start, max(played_at) AS session_end,
+       count(*) AS n_plays, count(DISTINCT song_id) AS n_songs
+FROM s GROUP BY user_id, session
+"""

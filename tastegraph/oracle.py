@@ -44,6 +44,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_play_triplets": events.STREAM_PLAY_TRIPLETS_SQL,
     "stream_restart_exactly_once": events.STREAM_PLAY_TRIPLETS_SQL,
     "daily_partitioned_triplets": events.DAILY_PARTITIONED_TRIPLETS_SQL,
+    "listening_sessions": events.LISTENING_SESSIONS_SQL,
     "late_event_quarantine": events.LATE_EVENT_QUARANTINE_SQL,
     "hourly_song_plays": events.HOURLY_SONG_PLAYS_SQL,
     "incremental_pair_counts": events.INCREMENTAL_PAIR_COUNTS_SQL,

@@ -138,3 +138,53 @@ def compare_models(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("model", *METRIC_COLUMNS, "distinct_also")
+
+
+# Reference SQL of the evaluation on the seeded split, over ``taste`` and ``test_panel``.
+_SPLIT = """
+training AS (SELECT * FROM taste WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM test_panel)),
+history AS (
+  SELECT user_id, song_id, count(*) OVER (PARTITION BY user_id) AS n_items,
+         row_number() OVER (PARTITION BY user_id ORDER BY md5('42:' || user_id || ':' || song_id), song_id) AS rank
+  FROM (SELECT DISTINCT user_id, song_id FROM taste
+        WHERE user_id IN (SELECT user_id FROM test_panel) AND song_id IS NOT NULL)),
+seeds AS (SELECT user_id, song_id FROM history WHERE rank * 2 <= n_items),
+targets AS (SELECT user_id, song_id FROM history WHERE rank * 2 > n_items)
+"""
+_CF_EVALUATION = """
+pairs AS (SELECT x.song_id AS driver_id, y.song_id AS also_id, count(y.play_count) AS co_count
+          FROM training x JOIN training y ON x.user_id = y.user_id
+          WHERE x.song_id <> y.song_id GROUP BY 1, 2 HAVING count(y.play_count) >= 1),
+model AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY co_count DESC, also_id) AS rank
+                         FROM pairs) WHERE rank <= 10),
+ev AS (SELECT s.user_id, s.song_id AS item_id, m.also_id, m.co_count, CAST(m.rank AS INTEGER) AS rank,
+              CAST(CASE WHEN t.song_id IS NULL THEN 0 ELSE 1 END AS BIGINT) AS predicted_song
+       FROM seeds s JOIN model m ON s.song_id = m.driver_id
+       LEFT JOIN targets t ON t.user_id = s.user_id AND t.song_id = m.also_id)
+"""
+_POPULAR = """
+popular AS (SELECT song_id, n_listeners, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY n_listeners DESC, song_id) AS rank FROM (
+    SELECT song_id, count(DISTINCT user_id) AS n_listeners FROM training
+    WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY 1)) WHERE rank <= 10)
+"""
+EVALUATE_CF_SQL = "WITH " + _SPLIT + "," + _CF_EVALUATION + "SELECT * FROM ev"
+POPULARITY_TOP10_SQL = "WITH " + _SPLIT + "," + _POPULAR + "SELECT * FROM popular"
+EVALUATE_POPULARITY_SQL = "WITH " + _SPLIT + "," + _POPULAR + """
+SELECT u.user_id, p.song_id, p.rank,
+       CAST(CASE WHEN t.song_id IS NULL THEN 0 ELSE 1 END AS BIGINT) AS predicted_song
+FROM (SELECT DISTINCT user_id FROM seeds) u CROSS JOIN popular p
+LEFT JOIN targets t ON t.user_id = u.user_id AND t.song_id = p.song_id
+"""
+HIT_METRICS_SQL = "WITH " + _SPLIT + "," + _CF_EVALUATION + """,
+cut(cutoff) AS (SELECT * FROM range(1, 11))
+SELECT 'cf' AS model, CAST(c.cutoff AS INTEGER) AS cutoff,
+       (SELECT count(*) FROM ev WHERE rank <= c.cutoff) AS predictions,
+       (SELECT count(*) FROM ev WHERE rank <= c.cutoff AND predicted_song > 0) AS hits,
+       (SELECT count(*) FILTER (WHERE predicted_song > 0) / NULLIF(count(*), 0) FROM ev WHERE rank <= c.cutoff) AS precision,
+       (SELECT count(DISTINCT (user_id, also_id)) FROM ev WHERE rank <= c.cutoff AND predicted_song > 0)
+         / (SELECT count(*) FROM targets) AS recall,
+       (SELECT count(DISTINCT user_id) FROM ev WHERE rank <= c.cutoff AND predicted_song > 0)
+         / (SELECT count(DISTINCT user_id) FROM targets) AS user_hit_rate
+FROM cut c
+"""

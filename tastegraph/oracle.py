@@ -9,7 +9,7 @@ the job names.
 
 from __future__ import annotations
 
-from tastegraph.operators import catalog, counts, events, models, pairs, split
+from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, split
 
 ORACLE_SQL: dict[str, str] = {
     "distinct_users": counts.DISTINCT_USERS_SQL,
@@ -36,6 +36,10 @@ ORACLE_SQL: dict[str, str] = {
     "number_history": split.NUMBER_HISTORY_SQL,
     "seed_half": split.SEED_HALF_SQL,
     "target_half": split.TARGET_HALF_SQL,
+    "evaluate_cf": evaluate.EVALUATE_CF_SQL,
+    "popularity_top10": evaluate.POPULARITY_TOP10_SQL,
+    "evaluate_popularity": evaluate.EVALUATE_POPULARITY_SQL,
+    "hit_metrics": evaluate.HIT_METRICS_SQL,
     "catalog_song_entries": catalog.CATALOG_SONG_ENTRIES_SQL,
     "cold_start_songs": catalog.COLD_START_SONGS_SQL,
     "orphan_triplets": catalog.ORPHAN_TRIPLETS_SQL,

@@ -418,3 +418,20 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_partitioned_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     store = StageStore.fresh(spark, "daily_triplets")
     return delivery_plan.daily_partitioned_triplets(_events(spark, data_dir), f"{store.location}/daily_triplets")
+
+
+# ---------------------------------------------------------------------------
+# Further model views
+
+def ar_top10_by_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mined rules ranked per antecedent by lift instead of confidence."""
+    return models.ar_top_k_by_lift(models.association_rules(_taste(spark, data_dir)), 10)
+
+
+def cf_nb_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the shared-listener and conditional-score top-10 lists agree, per driver."""
+    store = StageStore.fresh(spark, "cf_nb_overlap")
+    taste = _taste(spark, data_dir)
+    pair_table = store.save(pairs.unordered_pairs(taste, with_song_stats=True), "song_pairs")
+    built = models.models_from_pairs(pair_table, taste, 10)
+    return models.list_overlap(built["cf"], built["nb"])

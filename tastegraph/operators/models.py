@@ -266,3 +266,28 @@ SELECT driver_id, also_id, confidence, CAST(rank AS INTEGER) AS rank FROM r WHER
 RULE_LABELS_SQL = """
 SELECT prerule || ' => ' || postrule AS rule, support, confidence, lift FROM rule_imports
 """
+
+
+def ar_top_k_by_lift(rules: DataFrame, k: int = 10) -> DataFrame:
+    """Per antecedent, the ``k`` consequents with the highest lift.
+
+    Confidence favours popular consequents; lift divides that popularity
+    out, so this list surfaces songs specifically tied to the driver.
+    """
+    renamed = rules.select(
+        F.col("prerule").alias("driver_id"), F.col("postrule").alias("also_id"), "confidence", "lift"
+    )
+    ranked = top_k(renamed, ["driver_id"], [F.desc_nulls_last("lift"), F.desc("confidence"), F.asc("also_id")], k)
+    return ranked.select("driver_id", "also_id", "lift", "confidence", "rank")
+
+
+def list_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per driver present in either list: items in both, in either, and their Jaccard overlap."""
+    a = first.select("driver_id", "also_id", F.lit(1).alias("in_first"))
+    b = second.select("driver_id", "also_id", F.lit(1).alias("in_second"))
+    both = a.join(b, ["driver_id", "also_id"], "full")
+    per_driver = both.groupBy("driver_id").agg(
+        F.count_if(F.col("in_first").isNotNull() & F.col("in_second").isNotNull()).alias("n_shared"),
+        F.count(F.lit(1)).alias("n_union"),
+    )
+    return per_driver.withColumn("overlap", F.col("n_shared") / F.col("n_union"))

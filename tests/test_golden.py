@@ -134,3 +134,13 @@ def test_hit_metrics_of_cf(log, training):
     assert m[2].precision == pytest.approx(2 / 6)
     assert m[2].recall == pytest.approx(1 / 5)  # one distinct (t1, C) over five target rows
     assert m[2].user_hit_rate == pytest.approx(1 / 3)
+
+
+def test_lift_lists_and_model_overlap(training):
+    rules = models.association_rules(training, min_support=0.0, min_confidence=0.0)
+    lift = _lists(models.ar_top_k_by_lift(rules, 2))
+    assert lift["A"] == {"D", "B"} and lift["C"] == {"E", "B"}  # C to B and C to D tie on lift; B is more confident
+    cf = models.cf_top_k(pairs.cooccurrence_rows(training), 2)
+    nb = models.nb_top_k(models.nb_scores(training, 0.1), 2)
+    got = {r.driver_id: (r.n_shared, r.n_union) for r in models.list_overlap(cf, nb).collect()}
+    assert got == {"A": (1, 3), "B": (1, 3), "C": (1, 3), "D": (1, 3), "E": (2, 2)}

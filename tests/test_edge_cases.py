@@ -23,7 +23,7 @@ def test_not_in_and_anti_join_treat_null_users_differently(spark):
     panel = df(spark, [("1",)], "user_id string")
     assert sorted(r.user_id for r in split.training_not_in(taste, panel).collect()) == ["2"]
     kept = [r.user_id for r in split.training_anti_join(taste, panel).collect()]
-    assert sorted(kept, key=str) == [None, "2"] or sorted(kept, key=lambda v: (v is not None, v)) == [None, "2"]
+    assert sorted(kept, key=lambda v: (v is not None, v or "")) == [None, "2"]
     with_null = df(spark, [("1",), (None,)], "user_id string")
     assert split.training_not_in(taste, with_null).count() == 0
     empty = spark.createDataFrame([], "user_id string")

@@ -136,7 +136,7 @@ def taste_dedup_merge(taste: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL of the exact results above, over a view named ``taste``.
+# SQL statements of the exact results above, over a view named ``taste``.
 DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM taste"
 TOTAL_USERS_SQL = "SELECT count(DISTINCT user_id) AS n_users FROM taste"
 ITEM_LISTENERS_SQL = """

@@ -140,7 +140,7 @@ def compare_models(
     return out.select("model", *METRIC_COLUMNS, "distinct_also")
 
 
-# Reference SQL of the evaluation on the seeded split, over ``taste`` and ``test_panel``.
+# SQL statements of the evaluation on the seeded split, over ``taste`` and ``test_panel``.
 _SPLIT = """
 training AS (SELECT * FROM taste WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM test_panel)),
 history AS (

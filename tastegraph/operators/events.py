@@ -109,7 +109,7 @@ def listening_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 
-# Reference SQL of the exact event results, over a view ``play_events``.
+# SQL statements of the exact event results, over a view ``play_events``.
 UNIQUE_EVENTS_SQL = """
 SELECT event_id, user_id, song_id, played_at, received_at, ms_played, client FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS copy_no FROM play_events)

@@ -211,7 +211,7 @@ def popularity_top_k(taste: DataFrame, k: int = 10) -> DataFrame:
     return best.select("song_id", "n_listeners", F.row_number().over(order).alias("rank"))
 
 
-# Reference SQL of the models, ties broken as the operators break them.
+# SQL statements of the models, ties broken as the operators break them.
 CF_TOP10_SQL = """
 WITH c AS (
   SELECT x.song_id AS driver_id, y.song_id AS also_id, count(y.play_count) AS co_count

@@ -177,7 +177,7 @@ def cooccurrence_users(taste: DataFrame, min_count: int = 1, **kw) -> DataFrame:
     return out.where(F.col("co_count") >= min_count) if min_count > 1 else out
 
 
-# Reference SQL: the plain self-join the blocked plan must agree with.
+# SQL statement: the plain self-join the blocked plan must agree with.
 COOCCURRENCE_ROWS_SQL = """
 SELECT x.song_id AS driver_id, y.song_id AS also_id, count(y.play_count) AS co_count
 FROM taste x JOIN taste y ON x.user_id = y.user_id

@@ -157,7 +157,7 @@ def target_half(numbered: DataFrame, ratio: float = 0.5) -> DataFrame:
     return numbered.where(F.col("rank") > F.col("n_items") * F.lit(ratio))
 
 
-# Reference SQL of the exact splits, over views ``taste`` and ``test_panel``.
+# SQL statements of the exact splits, over views ``taste`` and ``test_panel``.
 HOLDOUT_INTERACTIONS_SQL = """
 SELECT user_id, song_id, play_count FROM taste
 WHERE user_id IN (SELECT user_id FROM test_panel)

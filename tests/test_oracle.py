@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what DuckDB computes from that SQL."""
+"""Every job with an SQL statement of its result returns exactly what DuckDB computes from that SQL."""
 
 import os
 
@@ -20,7 +20,7 @@ def _folders(root):
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_its_sql(spark, data_root, name):
     for folder in _folders(data_root):
         con = duck(folder)
         actual = getattr(jobs, name)(spark, folder).toPandas()

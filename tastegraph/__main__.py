@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m tastegraph cf_top10 /data/music /data/out/cf_top10
+    spark-submit --py-files tastegraph.zip tastegraph/__main__.py cf_top10 /data/music /data/out/cf_top10
     python -m tastegraph --list
 
 The session comes from ``spark-submit`` (or a local one when run with plain

@@ -107,13 +107,12 @@ def association_rules(
     and decided exactly.  A song whose own support is below the minimum can
     be in no kept rule, so it is removed before pairs are formed.
     """
-    baskets = user_song_counts(taste).select("user_id", "song_id")
-    n_baskets = baskets.agg(F.count_distinct("user_id")).scalar()
-    listeners = baskets.groupBy("song_id").agg(F.count(F.lit(1)).alias("n_song"))
-    frequent = listeners.where(at_least_share("n_song", min_support, n_baskets)).select("song_id")
-    kept = baskets.join(frequent, "song_id", "left_semi")
+    n_baskets = basket_count(taste)
     pairs = unordered_pairs(
-        kept.withColumn("play_count", F.lit(1)), with_song_stats=True, block_size=block_size
+        taste,
+        with_song_stats=True,
+        block_size=block_size,
+        song_filter=at_least_share("listeners", min_support, n_baskets),
     )
     return rules_from_pairs(pairs, n_baskets, min_support, min_confidence)
 

@@ -25,7 +25,7 @@ the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 2048
@@ -97,6 +97,7 @@ def unordered_pairs(
     *,
     with_song_stats: bool = False,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    song_filter: Column | None = None,
 ) -> DataFrame:
     """One row per co-listened song pair ``song_lo < song_hi`` (binary order).
 
@@ -105,11 +106,15 @@ def unordered_pairs(
     and ``rows_hi_lo`` (the converse).  With ``with_song_stats`` each side also
     carries its ``listeners`` and ``counted_rows``, so models that need them
     never join the quadratic pair table back to per-song tables.
+    ``song_filter``, a condition on those two columns, drops songs before any
+    pair is formed (support pruning).
     """
     keep = ["user_id", "song_id", "n_rows", "n_counted"]
     if with_song_stats:
         us_all = user_song_counts(taste, keep_null_users=True)
         us = us_all.where(F.col("user_id").isNotNull()).join(song_stats(us_all), "song_id")
+        if song_filter is not None:
+            us = us.where(song_filter)
         keep += ["listeners", "counted_rows"]
     else:
         us = user_song_counts(taste)

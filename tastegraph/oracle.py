@@ -9,7 +9,7 @@ the job names.
 
 from __future__ import annotations
 
-from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, split
+from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, similarity, split
 
 ORACLE_SQL: dict[str, str] = {
     "distinct_users": counts.DISTINCT_USERS_SQL,
@@ -40,6 +40,11 @@ ORACLE_SQL: dict[str, str] = {
     "popularity_top10": evaluate.POPULARITY_TOP10_SQL,
     "evaluate_popularity": evaluate.EVALUATE_POPULARITY_SQL,
     "hit_metrics": evaluate.HIT_METRICS_SQL,
+    "jaccard_top10": similarity.JACCARD_TOP10_SQL,
+    "cosine_top10": similarity.COSINE_TOP10_SQL,
+    "similar_users_top10": similarity.SIMILAR_USERS_TOP10_SQL,
+    "user_top10_from_cf": similarity.USER_TOP10_FROM_CF_SQL,
+    "artist_cooccurrence": similarity.ARTIST_COOCCURRENCE_SQL,
     "catalog_song_entries": catalog.CATALOG_SONG_ENTRIES_SQL,
     "cold_start_songs": catalog.COLD_START_SONGS_SQL,
     "orphan_triplets": catalog.ORPHAN_TRIPLETS_SQL,

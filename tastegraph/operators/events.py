@@ -153,3 +153,19 @@ SELECT user_id, min(played_at) AS session_start, max(played_at) AS session_end,
        count(*) AS n_plays, count(DISTINCT song_id) AS n_songs
 FROM s GROUP BY user_id, session
 """
+DAILY_TRENDING_SONGS_SQL = """
+WITH g AS (SELECT CAST(timezone('UTC', played_at) AS DATE) AS day, song_id,
+                  count(DISTINCT user_id) AS listeners, count(*) AS plays
+           FROM (""" + UNIQUE_EVENTS_SQL + """) WHERE song_id IS NOT NULL GROUP BY 1, 2)
+SELECT day, song_id, listeners, plays, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY listeners DESC, plays DESC, song_id) AS rank FROM g)
+WHERE rank <= 10
+"""
+STREAM_TASTE_UPSERT_SQL = """
+WITH base AS (SELECT user_id, song_id, CAST(sum(play_count) AS BIGINT) AS b FROM taste
+              WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY 1, 2),
+new AS (""" + STREAM_PLAY_TRIPLETS_SQL + """)
+SELECT coalesce(base.user_id, new.user_id) AS user_id, coalesce(base.song_id, new.song_id) AS song_id,
+       CASE WHEN new.play_count IS NULL THEN base.b ELSE coalesce(base.b, 0) + new.play_count END AS play_count
+FROM base FULL JOIN new ON base.user_id = new.user_id AND base.song_id = new.song_id
+"""

@@ -290,3 +290,19 @@ def list_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_union"),
     )
     return per_driver.withColumn("overlap", F.col("n_shared") / F.col("n_union"))
+AR_TOP10_IMPORTED_SQL = """
+SELECT driver_id, also_id, confidence, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT prerule AS driver_id, postrule AS also_id, confidence,
+         row_number() OVER (PARTITION BY prerule ORDER BY confidence DESC NULLS LAST, postrule) AS rank
+  FROM rule_imports)
+WHERE rank <= 10
+"""
+LISTENING_LOG_TO_CF_NB_MODELS_SQL = """
+SELECT 'cf' AS model, driver_id, also_id, co_count, CAST(NULL AS DOUBLE) AS adjust_p, rank FROM (""" + CF_TOP10_SQL + """)
+UNION ALL
+SELECT 'nb' AS model, driver_id, also_id, co_count, adjust_p, rank FROM (""" + NB_TOP10_SQL + """)
+"""
+RULE_MINING_TO_TOP10_SQL = AR_TOP10_MINED_SQL.replace(
+    "FROM taste WHERE user_id IS NOT NULL",
+    "FROM taste WHERE user_id NOT IN (SELECT user_id FROM test_panel) AND user_id IS NOT NULL",
+)

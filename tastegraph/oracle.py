@@ -10,6 +10,7 @@ the job names.
 from __future__ import annotations
 
 from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, similarity, split
+from tastegraph.sources import text_files
 
 ORACLE_SQL: dict[str, str] = {
     "distinct_users": counts.DISTINCT_USERS_SQL,
@@ -29,6 +30,15 @@ ORACLE_SQL: dict[str, str] = {
     "association_rules": models.ASSOCIATION_RULES_SQL,
     "ar_top10_mined": models.AR_TOP10_MINED_SQL,
     "rule_labels": models.RULE_LABELS_SQL,
+    "ar_top10_imported": models.AR_TOP10_IMPORTED_SQL,
+    "listening_log_to_cf_nb_models": models.LISTENING_LOG_TO_CF_NB_MODELS_SQL,
+    "rule_mining_to_top10": models.RULE_MINING_TO_TOP10_SQL,
+    "scan_rules_import": text_files.SCAN_RULES_IMPORT_SQL,
+    "export_rules_csv": text_files.EXPORT_RULES_CSV_SQL,
+    "export_holdout_csv": text_files.EXPORT_HOLDOUT_CSV_SQL,
+    "cf_top10_with_titles": catalog.CF_TOP10_WITH_TITLES_SQL,
+    "daily_trending_songs": events.DAILY_TRENDING_SONGS_SQL,
+    "stream_taste_upsert": events.STREAM_TASTE_UPSERT_SQL,
     "holdout_interactions": split.HOLDOUT_INTERACTIONS_SQL,
     "training_not_in": split.TRAINING_NOT_IN_SQL,
     "training_anti_join": split.TRAINING_ANTI_JOIN_SQL,

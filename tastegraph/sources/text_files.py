@@ -98,3 +98,17 @@ def export_rules(rules: DataFrame, path: str, mode: str = "error") -> DataFrame:
 def read_evaluation_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read exported evaluation rows back with the schema they were written with."""
     return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+
+
+# SQL statements of what the round trips give back, over ``rule_imports``, ``taste`` and ``test_panel``.
+EXPORT_RULES_CSV_SQL = """
+SELECT prerule, postrule, support, confidence, lift FROM rule_imports
+WHERE NOT regexp_matches(prerule, '[,"\\r\\n]') AND NOT regexp_matches(postrule, '[,"\\r\\n]')
+  AND prerule <> '' AND postrule <> ''
+"""
+EXPORT_HOLDOUT_CSV_SQL = """
+SELECT user_id, song_id, play_count FROM taste
+WHERE user_id IN (SELECT user_id FROM test_panel) AND song_id IS NOT NULL AND song_id <> ''
+  AND NOT regexp_matches(user_id, '[,"\\r\\n\\t]') AND NOT regexp_matches(song_id, '[,"\\r\\n\\t]')
+"""
+SCAN_RULES_IMPORT_SQL = "SELECT prerule, postrule, support, confidence, lift FROM rule_imports"

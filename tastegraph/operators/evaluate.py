@@ -188,3 +188,43 @@ SELECT 'cf' AS model, CAST(c.cutoff AS INTEGER) AS cutoff,
          / (SELECT count(DISTINCT user_id) FROM targets) AS user_hit_rate
 FROM cut c
 """
+_NB_EVALUATION = """
+c AS (SELECT x.song_id AS driver_id, y.song_id AS also_id, count(y.play_count) AS co_count
+      FROM training x JOIN training y ON x.user_id = y.user_id
+      WHERE x.song_id <> y.song_id GROUP BY 1, 2 HAVING count(y.play_count) >= 1),
+r AS (SELECT song_id, count(play_count) AS n_rows FROM training GROUP BY 1),
+n AS (SELECT song_id, count(DISTINCT user_id) AS n_listeners FROM training GROUP BY 1),
+u AS (SELECT count(DISTINCT user_id) AS n_users FROM training),
+scores AS (SELECT c.driver_id, c.also_id, c.co_count,
+                  (c.co_count / n.n_listeners) / NULLIF((u.n_users - c.co_count) / u.n_users, 0) AS adjust_p
+           FROM c JOIN r ON c.driver_id = r.song_id JOIN n ON c.also_id = n.song_id CROSS JOIN u
+           WHERE c.co_count * 10 > r.n_rows),
+model AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY driver_id
+                           ORDER BY adjust_p DESC NULLS LAST, co_count DESC, also_id) AS rank FROM scores)
+          WHERE rank <= 10)
+"""
+EVALUATE_NB_SQL = "WITH " + _SPLIT + "," + _NB_EVALUATION + """
+SELECT s.user_id, s.song_id AS item_id, m.also_id, m.co_count, m.adjust_p, CAST(m.rank AS INTEGER) AS rank,
+       CAST(CASE WHEN t.song_id IS NULL THEN 0 ELSE 1 END AS BIGINT) AS predicted_song
+FROM seeds s JOIN model m ON s.song_id = m.driver_id
+LEFT JOIN targets t ON t.user_id = s.user_id AND t.song_id = m.also_id
+"""
+_AR_EVALUATION = """
+b AS (SELECT DISTINCT user_id, song_id FROM training WHERE user_id IS NOT NULL AND song_id IS NOT NULL),
+nb AS (SELECT count(DISTINCT user_id) AS n FROM b),
+ns AS (SELECT song_id, count(*) AS k FROM b GROUP BY 1),
+c AS (SELECT x.song_id AS a, y.song_id AS b, count(*) AS c
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.song_id <> y.song_id GROUP BY 1, 2),
+rules AS (SELECT c.a AS driver_id, c.b AS also_id, c.c / na.k AS confidence
+          FROM c JOIN ns na ON c.a = na.song_id CROSS JOIN nb
+          WHERE c.c * 100000 >= nb.n AND c.c * 5 >= na.k),
+model AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY driver_id
+                           ORDER BY confidence DESC NULLS LAST, also_id) AS rank FROM rules)
+          WHERE rank <= 10)
+"""
+EVALUATE_AR_SQL = "WITH " + _SPLIT + "," + _AR_EVALUATION + """
+SELECT s.user_id, s.song_id AS item_id, m.also_id, m.confidence, CAST(m.rank AS INTEGER) AS rank,
+       CAST(CASE WHEN t.song_id IS NULL THEN 0 ELSE 1 END AS BIGINT) AS predicted_song
+FROM seeds s JOIN model m ON s.song_id = m.driver_id
+LEFT JOIN targets t ON t.user_id = s.user_id AND t.song_id = m.also_id
+"""

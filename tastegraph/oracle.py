@@ -10,7 +10,7 @@ the job names.
 from __future__ import annotations
 
 from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, similarity, split
-from tastegraph.sources import text_files
+from tastegraph.sources import lines, text_files
 
 ORACLE_SQL: dict[str, str] = {
     "distinct_users": counts.DISTINCT_USERS_SQL,
@@ -47,6 +47,9 @@ ORACLE_SQL: dict[str, str] = {
     "seed_half": split.SEED_HALF_SQL,
     "target_half": split.TARGET_HALF_SQL,
     "evaluate_cf": evaluate.EVALUATE_CF_SQL,
+    "evaluate_nb": evaluate.EVALUATE_NB_SQL,
+    "evaluate_ar": evaluate.EVALUATE_AR_SQL,
+    "scan_taste_tsv": lines.SCAN_TASTE_TSV_SQL,
     "popularity_top10": evaluate.POPULARITY_TOP10_SQL,
     "evaluate_popularity": evaluate.EVALUATE_POPULARITY_SQL,
     "hit_metrics": evaluate.HIT_METRICS_SQL,

@@ -50,6 +50,9 @@ ORACLE_SQL: dict[str, str] = {
     "evaluate_nb": evaluate.EVALUATE_NB_SQL,
     "evaluate_ar": evaluate.EVALUATE_AR_SQL,
     "scan_taste_tsv": lines.SCAN_TASTE_TSV_SQL,
+    "load_taste_with_rejects": lines.LOAD_TASTE_WITH_REJECTS_SQL,
+    "delivery_new_listeners": lines.DELIVERY_NEW_LISTENERS_SQL,
+    "taste_delta_upsert": lines.TASTE_DELTA_UPSERT_SQL,
     "popularity_top10": evaluate.POPULARITY_TOP10_SQL,
     "evaluate_popularity": evaluate.EVALUATE_POPULARITY_SQL,
     "hit_metrics": evaluate.HIT_METRICS_SQL,

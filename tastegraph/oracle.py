@@ -53,6 +53,8 @@ ORACLE_SQL: dict[str, str] = {
     "load_taste_with_rejects": lines.LOAD_TASTE_WITH_REJECTS_SQL,
     "delivery_new_listeners": lines.DELIVERY_NEW_LISTENERS_SQL,
     "taste_delta_upsert": lines.TASTE_DELTA_UPSERT_SQL,
+    "load_catalog_with_rejects": lines.LOAD_CATALOG_WITH_REJECTS_SQL,
+    "catalog_upsert": lines.CATALOG_UPSERT_SQL,
     "popularity_top10": evaluate.POPULARITY_TOP10_SQL,
     "evaluate_popularity": evaluate.EVALUATE_POPULARITY_SQL,
     "hit_metrics": evaluate.HIT_METRICS_SQL,

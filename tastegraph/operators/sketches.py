@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.functions.exact import at_least_share
 from tastegraph.operators.pairs import cooccurrence_users, user_song_counts
 
 LISTENER_RSD = 0.01  # relative standard deviation of the per-song listener sketch
@@ -63,7 +64,7 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     plays = events.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     return (
         plays.where(F.col("song_id").isNotNull())
-        .where(F.col("plays").cast("double") >= F.lit(min_share) * total)
+        .where(at_least_share("plays", min_share, total))
         .select(
             "song_id",
             F.col("plays").cast("double").alias("plays_est"),
@@ -159,3 +160,14 @@ def sampled_cooccurrence_estimate(
         F.col("co_count").alias("sampled_count"),
         (F.col("co_count") / F.lit(fraction)).alias("co_count_est"),
     )
+
+
+# SQL statement of the exact heavy-hitter list, over a view ``play_events``.
+HEAVY_HITTER_SONGS_SQL = """
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS copy_no
+                          FROM play_events) WHERE copy_no = 1),
+t AS (SELECT count(*) AS n FROM e),
+p AS (SELECT song_id, count(*) AS c FROM e GROUP BY 1)
+SELECT song_id, CAST(c AS DOUBLE) AS plays_est, c / t.n AS share_est
+FROM p CROSS JOIN t WHERE song_id IS NOT NULL AND c * 100 >= t.n
+"""

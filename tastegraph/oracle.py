@@ -9,7 +9,7 @@ the job names.
 
 from __future__ import annotations
 
-from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, similarity, split
+from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, similarity, sketches, split
 from tastegraph.sources import lines, text_files
 
 ORACLE_SQL: dict[str, str] = {
@@ -47,6 +47,8 @@ ORACLE_SQL: dict[str, str] = {
     "seed_half": split.SEED_HALF_SQL,
     "target_half": split.TARGET_HALF_SQL,
     "evaluate_cf": evaluate.EVALUATE_CF_SQL,
+    "export_evaluation_csv": evaluate.EVALUATE_CF_SQL,
+    "heavy_hitter_songs": sketches.HEAVY_HITTER_SONGS_SQL,
     "evaluate_nb": evaluate.EVALUATE_NB_SQL,
     "evaluate_ar": evaluate.EVALUATE_AR_SQL,
     "scan_taste_tsv": lines.SCAN_TASTE_TSV_SQL,

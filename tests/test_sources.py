@@ -1,6 +1,7 @@
 """Round trips of the comma-separated exports, stage modes and atomic publishing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegraph.sources import merge, text_files
 from tastegraph.sources.stage import StageStore
@@ -53,3 +54,14 @@ def test_upserts(spark):
     )
     got = {(r.user_id, r.song_id): r.play_count for r in merge.upsert_triplets(base, delivery).collect()}
     assert got == {("u", "A"): 7, ("u", "B"): None, ("v", "C"): 2}
+
+
+def test_read_lines_feeds_the_parsers(spark, scratch):
+    from tastegraph.sources import lines
+
+    path = f"{scratch}/delivery.tsv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("u1\tA\t3\nu2\tB\tx\n")  # made-up delivery lines
+    parsed = lines.load_taste_lines(lines.read_lines(spark, path).withColumn("line_no", F.lit(0)))
+    got = sorted((r.user_id, r.rejected) for r in parsed.collect())
+    assert got == [(None, True), ("u1", False)]

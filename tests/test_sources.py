@@ -63,5 +63,5 @@ def test_read_lines_feeds_the_parsers(spark, scratch):
     with open(path, "w", encoding="utf-8") as out:
         out.write("u1\tA\t3\nu2\tB\tx\n")  # made-up delivery lines
     parsed = lines.load_taste_lines(lines.read_lines(spark, path).withColumn("line_no", F.lit(0)))
-    got = sorted((r.user_id, r.rejected) for r in parsed.collect())
-    assert got == [(None, True), ("u1", False)]
+    got = sorted((r.rejected, r.user_id or "") for r in parsed.collect())
+    assert got == [(False, "u1"), (True, "")]

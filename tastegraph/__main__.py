@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     table = available()
     if args.list or not args.job:
         for name in sorted(table):
-            print(name)
+            print(f"{name:32s} {(table[name].__doc__ or '').strip()}")
         return 0
     if args.job not in table or not (args.data_dir and args.out):
         parser.error("give a known job, a data folder and an output folder")

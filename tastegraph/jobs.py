@@ -38,74 +38,92 @@ def _taste(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct user id of the listening table (NULL included), the first step of user sampling."""
     return counts.distinct_users(_taste(spark, data_dir))
 
 
 def total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of distinct non-NULL users, as one row."""
     return counts.total_users(_taste(spark, data_dir))
 
 
 def item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners per song, NULL songs as one group."""
     return counts.item_listeners(_taste(spark, data_dir))
 
 
 def driver_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, its counted rows and the share of them a candidate's shared count must exceed."""
     return counts.driver_thresholds(_taste(spark, data_dir))
 
 
 def song_play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song: rows, distinct listeners, total plays and the largest single count."""
     return counts.song_play_stats(_taste(spark, data_dir))
 
 
 def user_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: distinct songs, total plays, rows and the pair count their history adds."""
     return counts.user_history_stats(_taste(spark, data_dir))
 
 
 def play_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per play-count bucket, missing and non-positive counts included."""
     return counts.play_count_histogram(_taste(spark, data_dir))
 
 
 def taste_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (user, song), repeated rows merged by summing their counts."""
     return counts.taste_dedup_merge(_taste(spark, data_dir))
 
 
 def cooccurrence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-listener counts of every ordered song pair, counted over joined rows."""
     return pairs.cooccurrence_rows(_taste(spark, data_dir))
 
 
 def cooccurrence_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct shared listeners of every ordered song pair; symmetric."""
     return pairs.cooccurrence_users(_taste(spark, data_dir))
 
 
 def cf_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver song, the ten candidates with the most shared listeners."""
     return models.cf_top_k(pairs.cooccurrence_rows(_taste(spark, data_dir)), 10)
 
 
 def nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditional scores of the candidates passing a tenth of the driver's counted rows."""
     return models.nb_scores(_taste(spark, data_dir), 0.1)
 
 
 def nb_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver song, the ten candidates with the highest conditional score."""
     return models.nb_top_k(models.nb_scores(_taste(spark, data_dir), 0.1), 10)
 
 
 def cf_top10_thresholded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-listener lists over the conditional model's kept pairs, carrying its score."""
     return models.cf_top_k_thresholded(models.nb_scores(_taste(spark, data_dir), 0.1), 10)
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-to-one song rules over per-user baskets at support 0.00001 and confidence 0.2."""
     return models.association_rules(_taste(spark, data_dir))
 
 
 def ar_top10_mined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per antecedent song, the ten most confident mined rules."""
     return models.ar_top_k(models.association_rules(_taste(spark, data_dir)), 10)
 
 
 def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported rules as 'A => B' display rows with their measures."""
     return models.label_rules(read_table(spark, data_dir, "rule_imports"))
 
 
 def ar_top10_imported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per antecedent song, the ten most confident imported rules."""
     return models.ar_top_k(read_table(spark, data_dir, "rule_imports"), 10)
 
 
@@ -117,38 +135,47 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 0.1% of the users (at most 1,000), chosen by a seeded hash and lower-cased."""
     return split.sample_users(_taste(spark, data_dir), fraction=0.001, max_users=1000, seed=42)
 
 
 def holdout_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listening row of the test panel's users."""
     return split.holdout_interactions(_taste(spark, data_dir), _panel(spark, data_dir))
 
 
 def training_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows under NOT IN semantics: rows without a user are dropped."""
     return split.training_not_in(_taste(spark, data_dir), _panel(spark, data_dir))
 
 
 def training_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows under anti-join semantics: rows without a user are kept."""
     return split.training_anti_join(_taste(spark, data_dir), _panel(spark, data_dir))
 
 
 def lowercase_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel and training sides after lower-casing every user id."""
     return split.lowercase_split(_taste(spark, data_dir), _panel(spark, data_dir))
 
 
 def number_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel users' distinct songs numbered 1..n in a seeded order."""
     return split.number_history(holdout_interactions(spark, data_dir))
 
 
 def seed_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictor half of each panel user's numbered history."""
     return split.seed_half(number_history(spark, data_dir))
 
 
 def target_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half of each panel user's history that the models must predict."""
     return split.target_half(number_history(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample users, write the test and training sides and export the test set."""
     store = StageStore.fresh(spark, "train_test_split")
     return split_plan.train_test_split(_taste(spark, data_dir), store, f"{store.location}/exports/test_set")
 
@@ -159,47 +186,56 @@ def _held_out(spark: SparkSession, data_dir: str, job: str):
 
 
 def evaluate_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-listener recommendations from each panel user's seeds, flagged against their targets."""
     store, held_out = _held_out(spark, data_dir, "evaluate_cf")
     return evaluation.evaluate_written("cf", held_out, store)
 
 
 def evaluate_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditional-score recommendations from each panel user's seeds, flagged against their targets."""
     store, held_out = _held_out(spark, data_dir, "evaluate_nb")
     return evaluation.evaluate_written("nb", held_out, store)
 
 
 def evaluate_ar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule recommendations from each panel user's seeds, flagged against their targets."""
     store, held_out = _held_out(spark, data_dir, "evaluate_ar")
     return evaluation.evaluate_written("ar", held_out, store)
 
 
 def evaluate_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popularity list for every panel user with seeds, flagged against their targets."""
     store, held_out = _held_out(spark, data_dir, "evaluate_popularity")
     return evaluation.evaluate_popularity_written(held_out, store)
 
 
 def popularity_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten songs with the most distinct training listeners: the non-personal baseline."""
     training = split.training_anti_join(_taste(spark, data_dir), _panel(spark, data_dir))
     return models.popularity_top_k(training, 10)
 
 
 def hit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions, hits, precision, recall and user hit rate of the CF lists at cut-offs 1 to 10."""
     store, held_out = _held_out(spark, data_dir, "hit_metrics")
     flagged = store.save(evaluation.evaluate_written("cf", held_out, store), "cf_evaluation")
     return ev.hit_metrics(flagged, held_out.targets, "cf", 10)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit metrics of the three models on one written split, side by side."""
     store, held_out = _held_out(spark, data_dir, "compare_models")
     return evaluation.compare_written(held_out, store)
 
 
 def nb_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit metrics of the conditional model for threshold factors 0.1 to 0.5."""
     store, held_out = _held_out(spark, data_dir, "nb_factor_sweep")
     return evaluation.nb_factor_sweep(held_out, store)
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole evaluation job: split, three models, flagged rows, exports and metrics."""
     store = StageStore.fresh(spark, "holdout_evaluation")
     return evaluation.holdout_evaluation(
         _taste(spark, data_dir), _panel(spark, data_dir), store, f"{store.location}/exports"
@@ -207,6 +243,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_evaluation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export flagged CF rows as headerless CSV (overwriting) and read them back."""
     store, held_out = _held_out(spark, data_dir, "export_evaluation_csv")
     flagged = evaluation.evaluate_written("cf", held_out, store)
     folder = f"{store.location}/exports/cf_evaluation"
@@ -216,21 +253,25 @@ def export_evaluation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_top10_from_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel user, ten unheard songs scored by summed shared-listener counts."""
     taste, panel = _taste(spark, data_dir), _panel(spark, data_dir)
     history = split.holdout_interactions(taste, panel).where(F.col("song_id").isNotNull())
     return similarity.user_top_k_from_pairs(history, split.training_anti_join(taste, panel), 10)
 
 
 def similar_users_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel user, the ten users sharing the most songs with them."""
     return similarity.similar_users_top_k(_taste(spark, data_dir), _panel(spark, data_dir), 10)
 
 
 def latent_factor_song_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song vectors from implicit-feedback ALS over all listening rows."""
     store = StageStore.fresh(spark, "latent_factor_song_vectors")
     return factors.song_vectors(_taste(spark, data_dir), store)
 
 
 def latent_factor_user_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel user, ten unheard songs ranked by a factor model trained without their targets."""
     store, held_out = _held_out(spark, data_dir, "latent_factor_user_top10")
     return factors.panel_top_k(held_out, store, 10)
 
@@ -239,11 +280,13 @@ def latent_factor_user_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models on all data and their whole jobs
 
 def listening_log_to_cf_nb_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole model job: pair table, listener counts, CF and NB lists, all written."""
     store = StageStore.fresh(spark, "listening_models")
     return model_plan.cf_nb_models(_taste(spark, data_dir), store)
 
 
 def rule_mining_to_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rule job: mine on training users, label, export, re-read and rank."""
     store = StageStore.fresh(spark, "rule_mining")
     return model_plan.rule_mining(
         _taste(spark, data_dir), _panel(spark, data_dir), store, f"{store.location}/exports/rules"
@@ -251,25 +294,30 @@ def rule_mining_to_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the played songs each model can recommend."""
     store = StageStore.fresh(spark, "recommendation_coverage")
     return model_plan.coverage(_taste(spark, data_dir), store)
 
 
 def jaccard_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, the ten songs whose listener sets overlap it most by Jaccard."""
     return similarity.jaccard_top_k(_taste(spark, data_dir), 10)
 
 
 def cosine_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, the ten songs closest by cosine of binary listener vectors."""
     return similarity.cosine_top_k(_taste(spark, data_dir), 10)
 
 
 def song_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of songs in the co-listening graph."""
     pairs_ = pairs.cooccurrence_users(_taste(spark, data_dir))
     edges = pairs_.select(F.col("driver_id").alias("src"), F.col("also_id").alias("dst"), F.col("co_count").alias("weight"))
     return graph.pagerank(edges)
 
 
 def song_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected clusters of songs linked by at least three shared listeners."""
     links = pairs.cooccurrence_users(_taste(spark, data_dir)).where(
         (F.col("co_count") >= 3) & (F.col("driver_id") < F.col("also_id"))
     )
@@ -280,26 +328,32 @@ def song_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sketches
 
 def approx_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct listeners per song."""
     return sketches.approx_item_listeners(_taste(spark, data_dir))
 
 
 def approx_total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users."""
     return sketches.approx_total_users(_taste(spark, data_dir))
 
 
 def approx_play_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each song's play counts."""
     return sketches.approx_play_count_quantiles(_taste(spark, data_dir))
 
 
 def minhash_similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song pairs with listener-set Jaccard of at least 0.5, found by MinHash LSH."""
     return sketches.minhash_similar_songs(_taste(spark, data_dir))
 
 
 def sampled_cooccurrence_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair counts estimated from a 10% user sample, scaled up."""
     return sketches.sampled_cooccurrence_estimate(_taste(spark, data_dir))
 
 
 def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs holding at least 1% of all deduplicated play events."""
     return sketches.heavy_hitters(events.dedup_events(read_table(spark, data_dir, "play_events")))
 
 
@@ -311,30 +365,37 @@ def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_song_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalog entry per song: its smallest track and its track count."""
     return catalog.catalog_song_entries(_songs(spark, data_dir))
 
 
 def catalog_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs listed under several ids with the same normalised title and artist."""
     return catalog.catalog_duplicate_songs(_songs(spark, data_dir))
 
 
 def cold_start_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog songs nobody has played."""
     return catalog.cold_start_songs(_songs(spark, data_dir), _taste(spark, data_dir))
 
 
 def orphan_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played songs missing from the catalog, with their rows and listeners."""
     return catalog.orphan_triplets(_taste(spark, data_dir), _songs(spark, data_dir))
 
 
 def taste_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One count per named data-quality check of the listening table."""
     return catalog.taste_quality_report(_taste(spark, data_dir), _songs(spark, data_dir))
 
 
 def cf_top10_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-listener top-10 lists with titles and artists from the catalog."""
     return catalog.with_titles(cf_top10(spark, data_dir), _songs(spark, data_dir))
 
 
 def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist, the ten artists sharing the most listeners."""
     entries = catalog.catalog_song_entries(_songs(spark, data_dir))
     return similarity.artist_cooccurrence(_taste(spark, data_dir), entries, 10)
 
@@ -343,25 +404,30 @@ def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 # Deliveries, imports and exports
 
 def scan_taste_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered triplet lines read as a schema-on-read table: unparsable fields become NULL."""
     return lines.scan_taste_tsv(read_table(spark, data_dir, "taste_lines"))
 
 
 def load_taste_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of delivered triplet lines with a reject log and reasons."""
     store = StageStore.fresh(spark, "load_taste")
     return delivery_plan.load_taste(read_table(spark, data_dir, "taste_lines"), store)
 
 
 def load_catalog_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of delivered catalog lines with a reject log."""
     store = StageStore.fresh(spark, "load_catalog")
     return delivery_plan.load_catalog(read_table(spark, data_dir, "song_lines"), store)
 
 
 def delivery_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered users with no rows yet in the listening table."""
     parsed = lines.load_taste_lines(read_table(spark, data_dir, "taste_lines"))
     return delivery_plan.new_listeners(parsed, _taste(spark, data_dir))
 
 
 def taste_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a triplet delivery into the stored triplets and publish them atomically."""
     store = StageStore.fresh(spark, "taste_delta_upsert")
     return delivery_plan.taste_delta_upsert(
         _taste(spark, data_dir), read_table(spark, data_dir, "taste_lines"), store
@@ -369,6 +435,7 @@ def taste_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a catalog delivery by track and publish the catalog atomically."""
     store = StageStore.fresh(spark, "catalog_upsert")
     return delivery_plan.catalog_upsert(
         _songs(spark, data_dir), read_table(spark, data_dir, "song_lines"), store
@@ -376,10 +443,12 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_rules_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported rules as a typed table, every row kept."""
     return text_files.scan_rules(read_table(spark, data_dir, "rule_imports"), narrow=False)
 
 
 def export_rules_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rules as headerless CSV and read them back unchanged."""
     store = StageStore.fresh(spark, "export_rules")
     folder = f"{store.location}/exports/rules"
     left_out = text_files.export_rules(read_table(spark, data_dir, "rule_imports"), folder)
@@ -388,6 +457,7 @@ def export_rules_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_holdout_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the panel's listening rows as headerless CSV and read them back."""
     store = StageStore.fresh(spark, "export_holdout")
     folder = f"{store.location}/exports/test_set"
     rows = holdout_interactions(spark, data_dir)
@@ -396,6 +466,7 @@ def export_holdout_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_stage_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist a stage under the fail, keep and refill modes and report each outcome."""
     store = StageStore.fresh(spark, "save_stage_modes")
     return delivery_plan.save_stage_modes(_taste(spark, data_dir), store)
 
@@ -408,14 +479,17 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per play day, the ten songs with the most distinct listeners."""
     return events.daily_trending(_events(spark, data_dir), 10)
 
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, sessions split by more than thirty minutes of silence."""
     return events.listening_sessions(_events(spark, data_dir))
 
 
 def daily_partitioned_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day triplets written one folder per day, replacing only the days touched."""
     store = StageStore.fresh(spark, "daily_triplets")
     return delivery_plan.daily_partitioned_triplets(_events(spark, data_dir), f"{store.location}/daily_triplets")
 

@@ -20,14 +20,16 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-6,
     max_iter: int = 200,
 ) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``; every node has an out-edge.
 
     ``pr(a) = (1 - damping) / V + damping * sum_d pr(d) * w(d, a) / W(d)``,
-    iterated until no value moves by more than ``tol`` relative.  Returns
-    ``song_id, pr``.
+    iterated until no value moves by more than ``tol`` relative, which leaves
+    at most ``tol * damping / (1 - damping)`` to the fixed point.  Returns
+    ``song_id, pr``; raises ``RuntimeError`` when ``max_iter`` passes are not
+    enough.
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = _checkpointed(
@@ -57,42 +59,59 @@ def pagerank(
         )
         pr = new
         if moved is None or moved < tol:
-            break
-    return pr.select(F.col("src").alias("song_id"), "pr")
+            return pr.select(F.col("src").alias("song_id"), "pr")
+    raise RuntimeError(f"PageRank did not converge within {max_iter} passes")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Component of every node of an undirected graph ``edges(src, dst)``.
+def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Smallest node of every node's component, for undirected ``edges(src, dst)``.
+
+    Alternates two star steps: every node first hangs its larger neighbours on
+    the smallest node it knows, then its smaller ones.  Paths halve in length
+    each round, so the rounds grow with the logarithm of a component's width,
+    not with the width.  Hubs are joined to a one-row minimum instead of being
+    gathered, so a node with millions of neighbours stays splittable.
 
-    Minimum-label propagation: every node starts with its own id and takes
-    the smallest label among itself and its neighbours until nothing
-    changes.  Returns ``song_id, component`` (the smallest id in the
-    component) and ``component_size``.
+    Returns ``node, component`` for every node that has an edge to another
+    node; ids of any ordered type work, edges with a null end are ignored.
+    Raises ``RuntimeError`` when ``max_rounds`` do not settle the components.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = _checkpointed(both.distinct().repartition("src"))
-    labels = _checkpointed(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iter):
-        offers = (
-            adj.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        new = _checkpointed(
-            labels.join(offers, "node", "left").select(
-                "node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label")
-            )
-        )
-        changed = (
-            new.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("song_id"), F.col("label").alias("component"), "component_size"
+    u, v = F.col("u"), F.col("v")
+
+    def hang(links: DataFrame) -> DataFrame:
+        return links.groupBy("u").agg(F.min("v").alias("m"))
+
+    stars = _checkpointed(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .distinct()
     )
+    before = None
+    for _ in range(max_rounds):
+        both = stars.union(stars.select(v.alias("u"), u.alias("v")))
+        large = (
+            both.join(hang(both), "u")
+            .where(v > u)
+            .select(v.alias("u"), F.least("u", "m").alias("v"))
+            .distinct()
+        )
+        lowest = hang(large)
+        small = large.join(lowest, "u").where(v != F.col("m")).select(v.alias("u"), F.col("m").alias("v"))
+        stars = _checkpointed(small.union(lowest.select("u", F.col("m").alias("v"))).distinct())
+        now = tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+        if now == before:
+            roots = stars.select(v.alias("node"), v.alias("component")).distinct()
+            return stars.select(u.alias("node"), v.alias("component")).union(roots)
+        before = now
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Component of every node of an undirected graph ``edges(src, dst)``.
+
+    Returns ``song_id, component`` (the smallest id in the component) and
+    ``component_size``; see :func:`component_roots` for the method.
+    """
+    labels = component_roots(edges, max_rounds)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("song_id"), "component", "component_size")

@@ -49,10 +49,10 @@ def split_exportable(df: DataFrame, id_cols: list[str], extra: str = "") -> tupl
 def write_csv(df: DataFrame, path: str, mode: str = "error", single_file: bool = False) -> None:
     """Headerless, unquoted comma-separated parts under ``path``.
 
-    ``single_file`` writes one part; it routes every row through one task, so
-    it is meant for spreadsheet-sized results only.
+    ``single_file`` writes one part: one task writes all rows, after the steps
+    before it ran in parallel, so it is meant for spreadsheet-sized results only.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**_CSV_WRITE).csv(path)
 
 

@@ -92,6 +92,10 @@ def _with_blocks(user_songs: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+#: Parts over which the listeners of one song are spread when its statistics are joined to them.
+SONG_SALTS = 16
+
+
 def unordered_pairs(
     taste: DataFrame,
     *,
@@ -112,7 +116,10 @@ def unordered_pairs(
     keep = ["user_id", "song_id", "n_rows", "n_counted"]
     if with_song_stats:
         us_all = user_song_counts(taste, keep_null_users=True)
-        us = us_all.where(F.col("user_id").isNotNull()).join(song_stats(us_all), "song_id")
+        # A popular song's listeners are spread over salts, each with its own copy of the small statistics.
+        salt = F.pmod(F.xxhash64("user_id"), F.lit(SONG_SALTS)).cast("int")
+        stats = song_stats(us_all).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SONG_SALTS - 1))))
+        us = us_all.where(F.col("user_id").isNotNull()).withColumn("salt", salt).join(stats, ["song_id", "salt"])
         if song_filter is not None:
             us = us.where(song_filter)
         keep += ["listeners", "counted_rows"]

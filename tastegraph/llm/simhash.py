@@ -95,32 +95,57 @@ def _whole_ball_links(fps: DataFrame, max_bits: int) -> DataFrame:
     return cast.join(first.select("variant", "first"), "variant").select(F.col("first").alias("src"), F.col("fp").alias("dst"))
 
 
-def links(fps: DataFrame, max_bits: int = 4, crowd: int = 32) -> DataFrame:
+def _half(fp: Column, high: bool) -> Column:
+    return F.shiftrightunsigned(fp, 32) if high else fp.bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def _first_meeting(a: Column, b: Column) -> Column:
+    """The smallest of the halfway values between two halves that are at most two bits apart."""
+    apart = a.bitwiseXOR(b)
+    lowest = F.when(F.bit_count(apart) == 2, apart.bitwiseAND(-apart)).otherwise(F.lit(0).cast("long"))
+    return F.least(a.bitwiseXOR(lowest), b.bitwiseXOR(lowest))
+
+
+def links(fps: DataFrame, max_bits: int = 4, crowd: int = 4096) -> DataFrame:
     """Links ``src, dst`` that connect every two distinct ``fp`` at most ``max_bits`` bits apart.
 
-    Pairs that far apart are linked directly or through fingerprints that are
+    ``max_bits`` is at most 5, so that one half of a pair is at most two bits
+    apart.  Pairs are linked directly or through fingerprints that are
     themselves that close, so the components are exact.  ``crowd`` decides
     only which of two exact ways finds them: buckets of up to that many
     fingerprints compare their pairs, larger ones use whole balls.
     """
-    radius = (max_bits // 2 + 1) // 2
-    low = F.lit(0xFFFFFFFF)
-    masks = ball(32, radius)
-    high_half = _variants(fps, F.shiftrightunsigned("fp", 32), masks)
-    low_half = _variants(fps, F.col("fp").bitwiseAND(low), masks).withColumn("variant", F.col("variant") + F.lit(1 << 32))
-    cast = high_half.union(low_half)
-    met = cast.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = written(cast.join(met, "variant"), "simhash-buckets")
+    if max_bits > 5:
+        raise ValueError("max_bits must be at most 5")
+    masks = ball(32, 1)
+    src, dst, sides = F.col("src"), F.col("dst"), []
+    for high in (True, False):
+        cast = _variants(fps, _half(F.col("fp"), high), masks)
+        sides.append(cast.withColumn("high", F.lit(high)))
+    cast = sides[0].union(sides[1])
+    bucket = ["high", "variant"]
+    met = cast.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = written(cast.join(met, bucket), "simhash-buckets")
     few = met.where(F.col("n") <= crowd)
+    # A pair can meet on several variants and in both halves; it is compared on the first of them only.
+    first = F.when(
+        F.col("a.high"), F.col("a.variant") == _first_meeting(_half(F.col("a.fp"), True), _half(F.col("b.fp"), True))
+    ).otherwise(
+        (F.bit_count(_half(F.col("a.fp").bitwiseXOR(F.col("b.fp")), True)) > 2)
+        & (F.col("a.variant") == _first_meeting(_half(F.col("a.fp"), False), _half(F.col("b.fp"), False)))
+    )
+    close = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
+    same = (F.col("a.high") == F.col("b.high")) & (F.col("a.variant") == F.col("b.variant"))
     pairs = (
-        few.select("variant", F.col("fp").alias("src"))
-        .join(few.select("variant", F.col("fp").alias("dst")), "variant")
-        .where((F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits))
-        .select("src", "dst")
+        few.alias("a")
+        .join(few.alias("b"), same & (F.col("a.fp") < F.col("b.fp")) & close & first)
+        .select(F.col("a.fp").alias("src"), F.col("b.fp").alias("dst"))
     )
     crowded = met.where(F.col("n") > crowd).select("fp").distinct()
-    far = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) > max_bits
-    return pairs.union(_whole_ball_links(crowded, max_bits).where(~far)).where("src <> dst").distinct()
+    if crowded.isEmpty():
+        return pairs
+    wide = _whole_ball_links(crowded, max_bits).where((src != dst) & (F.bit_count(src.bitwiseXOR(dst)) <= max_bits))
+    return pairs.union(wide).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_size: int = 4, max_bits: int = 4) -> DataFrame:
@@ -150,6 +175,7 @@ def without_near_duplicates(docs: DataFrame, shingle_size: int = 4, max_bits: in
     """
     groups = near_duplicates(docs, shingle_size, max_bits)
     kept = written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "simhash-kept")
-    one = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    # The list of kept documents grows with the corpus, so it is never broadcast.
+    one = docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
     repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
     return one.dropDuplicates(["doc_id"]) if repeated else one

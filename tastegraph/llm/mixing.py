@@ -71,25 +71,17 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 7) -> DataFrame:
-    """How often each document enters a mix whose sources reach their target sizes.
-
-    ``docs`` has ``doc_id, text, source``; ``weights`` has ``source, weight``
-    (default: :func:`cyclic_weights`).  Returns one row per input row:
-    ``doc_id``, ``size`` in words, ``source``, ``source_size``, ``target``,
-    ``copies`` (whole number of times the document is taken) and ``taken``
-    (``copies * size``).  The document at which a budget ends is taken when
-    that brings the source closer to its target.  Keys come from a hash of
-    ``doc_id`` and ``seed``, so reruns agree.  Null sources are one source;
-    rows that repeat a ``doc_id`` are counted one by one; documents without
-    words take no budget.
-    """
+def _drawn(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with each document's ``size`` in words, its exponential ``key``, and the key's ``range``."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11)
-    rows = docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), letter_share(F.col("text")).alias("quality")
-    ).withColumn("key", -F.log((bits + 0.5) / float(1 << 53)) / F.col("quality"))
-    rows = written(rows.withColumn("range", F.floor(F.log("key") * RANGES_PER_UNIT)).drop("quality"), "mix-rows")
+    key = -F.log((bits + 0.5) / float(1 << 53)) / letter_share(F.col("text"))
+    sized = docs.withColumns({"size": word_count(F.col("text")), "key": key})
+    return sized.withColumn("range", F.floor(F.log("key") * RANGES_PER_UNIT))
 
+
+def source_plan(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3) -> DataFrame:
+    """One row per source of :func:`_drawn` documents: its target, whole epochs, and the last key that fits the rest."""
+    rows = docs.select("doc_id", "source", "size", "key", "range")
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
     if weights is None:
@@ -134,35 +126,51 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3,
         .join(cut.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
         .select("t.source", "source_size", "target", "epochs", "budget", "last_range", "last_taken")
     )
-    plan = written(plan, "mix-plan")
-    extra = (
-        (F.col("budget") > 0)
-        & (
-            F.col("last_range").isNull()
-            | (F.col("range") < F.col("last_range"))
-            | (
-                (F.col("range") == F.col("last_range"))
-                & F.coalesce(F.struct("key", "doc_id", "size") <= F.col("last_taken"), F.lit(False))
-            )
-        )
-    ).cast("int")
-    return (
-        rows.alias("d")
-        .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-        .select(
-            "doc_id", "size", "d.source", "source_size", "target", (F.col("epochs") + extra).cast("long").alias("copies")
-        )
-        .withColumn("taken", F.col("copies") * F.col("size"))
+    return written(plan, "mix-plan")
+
+
+def _taken(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """``drawn`` joined with its sources' plan, and ``copies``, the number of times each document is taken."""
+    in_last = F.struct("key", "doc_id", "size") <= F.col("last_taken")
+    fits = (
+        F.col("last_range").isNull()
+        | (F.col("range") < F.col("last_range"))
+        | ((F.col("range") == F.col("last_range")) & F.coalesce(in_last, F.lit(False)))
+    )
+    copies = F.col("epochs") + ((F.col("budget") > 0) & fits).cast("int")
+    joined = drawn.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+    return joined.drop(F.col("p.source")).withColumn("copies", copies.cast("long"))
+
+
+def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 7) -> DataFrame:
+    """How often each document enters a mix whose sources reach their target sizes.
+
+    ``docs`` has ``doc_id, text, source``; ``weights`` has ``source, weight``
+    (default: :func:`cyclic_weights`).  Returns one row per input row:
+    ``doc_id``, ``size`` in words, ``source``, ``source_size``, ``target``,
+    ``copies`` (whole number of times the document is taken) and ``taken``
+    (``copies * size``).  The document at which a budget ends is taken when
+    that brings the source closer to its target.  Keys come from a hash of
+    ``doc_id`` and ``seed``, so reruns agree.  Null sources are one source;
+    rows that repeat a ``doc_id`` are counted one by one; documents without
+    words take no budget.
+    """
+    drawn = _drawn(docs.select("doc_id", "source", "text"), seed).drop("text")
+    drawn = written(drawn, "mix-rows")
+    taken = _taken(drawn, source_plan(drawn, weights, max_epochs))
+    return taken.select("doc_id", "size", "source", "source_size", "target", "copies").withColumn(
+        "taken", F.col("copies") * F.col("size")
     )
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 7) -> DataFrame:
     """The rows of ``docs``, each repeated as often as :func:`mix` takes it, columns unchanged.
 
-    Rows that share a ``doc_id`` are repeated as often as the most taken of them.
+    Each document is judged where it is, by its own key and its source's
+    plan, so the texts are not shuffled.
     """
-    plan = mix(docs, weights, max_epochs, seed).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    plan = written(plan.where("copies > 0"), "mix-copies")
-    joined = docs.alias("d").join(plan.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
-    repeated = joined.select("d.*", F.explode(F.sequence(F.lit(1), F.col("p.copies").cast("int"))).alias("__copy"))
-    return repeated.drop("__copy")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
+    drawn = _drawn(rows, seed)
+    plan = source_plan(written(drawn.drop("row", "text"), "mix-rows"), weights, max_epochs)
+    copies = F.array_repeat("row", F.col("copies").cast("int"))
+    return _taken(drawn, plan).select(F.explode(copies).alias("row")).select("row.*")

@@ -117,6 +117,14 @@ def ar_top10_mined(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ar_top_k(models.association_rules(_taste(spark, data_dir)), 10)
 
 
+def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules, driver songs and recommended songs left at each minimum support and confidence."""
+    supports, confidences = (0.00001, 0.0001, 0.001, 0.01), (0.1, 0.2, 0.3, 0.4, 0.5)
+    store = StageStore.fresh(spark, "rule_threshold_sweep")
+    levels = store.save(models.rule_levels(_taste(spark, data_dir), supports, confidences), "rule_levels")
+    return models.rule_threshold_sweep(levels, supports, confidences)
+
+
 def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported rules as 'A => B' display rows with their measures."""
     return models.label_rules(read_table(spark, data_dir, "rule_imports"))
@@ -203,6 +211,19 @@ def evaluate_ar(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_written("ar", held_out, store)
 
 
+def evaluate_cf_thresholded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thresholded shared-listener recommendations, flagged against the panel's targets and exported."""
+    store, held_out = _held_out(spark, data_dir, "evaluate_cf_thresholded")
+    return evaluation.evaluate_to_file("cf_thresholded", held_out, store, f"{store.location}/exports/evaluation")
+
+
+def evaluate_ar_imported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations of rules mined elsewhere, flagged against the panel's targets and exported."""
+    store, held_out = _held_out(spark, data_dir, "evaluate_ar_imported")
+    export_dir = f"{store.location}/exports/evaluation"
+    return evaluation.evaluate_to_file("ar", held_out, store, export_dir, ar_top10_imported(spark, data_dir))
+
+
 def evaluate_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity list for every panel user with seeds, flagged against their targets."""
     store, held_out = _held_out(spark, data_dir, "evaluate_popularity")
@@ -374,6 +395,11 @@ def catalog_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_duplicate_songs(_songs(spark, data_dir))
 
 
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids whose printed names differ across the merged catalog's tracks, case aside."""
+    return catalog.artist_name_variants(catalog_upsert(spark, data_dir))
+
+
 def cold_start_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog songs nobody has played."""
     return catalog.cold_start_songs(_songs(spark, data_dir), _taste(spark, data_dir))
@@ -488,6 +514,11 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.listening_sessions(_events(spark, data_dir))
 
 
+def session_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song pairs by the number of listening sessions in which both were played."""
+    return events.session_cooccurrence(_events(spark, data_dir))
+
+
 def daily_partitioned_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day triplets written one folder per day, replacing only the days touched."""
     store = StageStore.fresh(spark, "daily_triplets")

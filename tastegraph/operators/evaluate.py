@@ -222,9 +222,21 @@ model AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY driver_id
                            ORDER BY confidence DESC NULLS LAST, also_id) AS rank FROM rules)
           WHERE rank <= 10)
 """
+EVALUATE_CF_THRESHOLDED_SQL = EVALUATE_NB_SQL.replace(
+    "ORDER BY adjust_p DESC NULLS LAST, co_count DESC, also_id", "ORDER BY co_count DESC, also_id"
+)
 EVALUATE_AR_SQL = "WITH " + _SPLIT + "," + _AR_EVALUATION + """
 SELECT s.user_id, s.song_id AS item_id, m.also_id, m.confidence, CAST(m.rank AS INTEGER) AS rank,
        CAST(CASE WHEN t.song_id IS NULL THEN 0 ELSE 1 END AS BIGINT) AS predicted_song
 FROM seeds s JOIN model m ON s.song_id = m.driver_id
 LEFT JOIN targets t ON t.user_id = s.user_id AND t.song_id = m.also_id
 """
+EVALUATE_AR_IMPORTED_SQL = EVALUATE_AR_SQL.replace(
+    _AR_EVALUATION,
+    """
+model AS (SELECT * FROM (SELECT prerule AS driver_id, postrule AS also_id, confidence,
+                                row_number() OVER (PARTITION BY prerule ORDER BY confidence DESC NULLS LAST, postrule) AS rank
+                         FROM rule_imports)
+          WHERE rank <= 10)
+""",
+)

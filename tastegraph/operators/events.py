@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.ranking import top_k
+from tastegraph.operators.pairs import cooccurrence_users
 from tastegraph.schemas import PLAY_EVENTS
 
 EVENT_FIELDS = PLAY_EVENTS.fieldNames()
@@ -62,8 +63,10 @@ def daily_trending(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("day", "song_id", "listeners", "plays", "rank")
 
 
-def listening_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per user: a new one starts after more than ``gap_minutes`` of silence.
+def session_songs(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per user, session number and song (NULL included): first and last play, number of plays.
+
+    A new session starts after more than ``gap_minutes`` of silence.
 
     A user's plays are never ordered in one task.  They are split by play
     day; each (user, day) is ordered on its own, and the first play of a
@@ -97,10 +100,14 @@ def listening_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     numbered = flagged.join(offsets, ["user_id", "day"]).withColumn(
         "session", F.col("offset") + F.col("day_session")
     )
-    per_song = numbered.groupBy("user_id", "session", "song_id").agg(
+    return numbered.groupBy("user_id", "session", "song_id").agg(
         F.min("played_at").alias("first"), F.max("played_at").alias("last"), F.count(F.lit(1)).alias("n")
     )
-    return per_song.groupBy("user_id", "session").agg(
+
+
+def listening_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Start, end, plays and distinct songs of every session of :func:`session_songs`."""
+    return session_songs(events, gap_minutes).groupBy("user_id", "session").agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
         F.sum("n").alias("n_plays"),
@@ -108,6 +115,17 @@ def listening_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("session")
 
 
+def session_cooccurrence(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Ordered song pairs with the number of listening sessions in which both were played.
+
+    Every session takes the place of a user in the pair count, which splits
+    the songs of a very long session into blocks.
+    """
+    session = F.concat_ws(":", "session", "user_id").alias("user_id")
+    baskets = session_songs(events, gap_minutes).select(session, "song_id", F.lit(1).alias("play_count"))
+    return cooccurrence_users(baskets)
+
+
 
 # SQL statements of the exact event results, over a view ``play_events``.
 UNIQUE_EVENTS_SQL = """
@@ -153,6 +171,12 @@ SELECT user_id, min(played_at) AS session_start, max(played_at) AS session_end,
        count(*) AS n_plays, count(DISTINCT song_id) AS n_songs
 FROM s GROUP BY user_id, session
 """
+SESSION_COOCCURRENCE_SQL = LISTENING_SESSIONS_SQL.split("SELECT user_id, min(played_at)")[0] + """
+, d AS (SELECT DISTINCT user_id, session, song_id FROM s WHERE song_id IS NOT NULL)
+SELECT x.song_id AS driver_id, y.song_id AS also_id, count(*) AS co_count
+FROM d x JOIN d y ON x.user_id = y.user_id AND x.session = y.session AND x.song_id <> y.song_id
+GROUP BY 1, 2
+"""
 DAILY_TRENDING_SONGS_SQL = """
 WITH g AS (SELECT CAST(timezone('UTC', played_at) AS DATE) AS day, song_id,
                   count(DISTINCT user_id) AS listeners, count(*) AS plays

@@ -14,6 +14,8 @@ table is never joined back to per-song tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +124,57 @@ def basket_count(taste: DataFrame):
     return user_song_counts(taste).agg(F.count_distinct("user_id")).scalar()
 
 
+def _rule_counts(pairs: DataFrame, n_baskets) -> DataFrame:
+    """Directed pairs with the baskets holding both songs, either song, and any song."""
+    counts = {
+        "c": ("n_users", "n_users"),
+        "n_pre": ("listeners_lo", "listeners_hi"),
+        "n_post": ("listeners_hi", "listeners_lo"),
+    }
+    return directed_pairs(pairs, counts).withColumn("n_baskets", n_baskets)
+
+
+def rule_levels(taste: DataFrame, supports: Sequence[float], confidences: Sequence[float]) -> DataFrame:
+    """Every rule with the number of ascending ``supports`` and ``confidences`` that it reaches, from 1.
+
+    Rules below the lowest of either are left out; all comparisons are exact.
+    """
+    n_baskets = basket_count(taste)
+    often = at_least_share("listeners", supports[0], n_baskets)
+    pairs = unordered_pairs(taste, with_song_stats=True, song_filter=often)
+    reached = lambda shares, base: sum(at_least_share("c", share, base).cast("int") for share in shares)
+    levels = _rule_counts(pairs, n_baskets).select(
+        F.col("driver_id").alias("prerule"),
+        F.col("also_id").alias("postrule"),
+        reached(supports, "n_baskets").alias("support_level"),
+        reached(confidences, "n_pre").alias("confidence_level"),
+    )
+    return levels.where((F.col("support_level") > 0) & (F.col("confidence_level") > 0))
+
+
+def rule_threshold_sweep(levels: DataFrame, supports: Sequence[float], confidences: Sequence[float]) -> DataFrame:
+    """Rules, driver songs and recommended songs left at each pair of thresholds, from :func:`rule_levels`.
+
+    Rules are first reduced to one row per song and pair of levels; only those
+    rows are repeated for the lower thresholds that they reach as well.
+    """
+    spark = levels.sparkSession
+    grid = [(i, j, float(s), float(c)) for i, s in enumerate(supports, 1) for j, c in enumerate(confidences, 1)]
+    out = spark.createDataFrame(grid, "i int, j int, min_support double, min_confidence double")
+    lower = lambda df: df.withColumn("i", F.explode(F.sequence(F.lit(1), "support_level"))).withColumn(
+        "j", F.explode(F.sequence(F.lit(1), "confidence_level"))
+    )
+    per_level = levels.groupBy("support_level", "confidence_level").agg(F.count(F.lit(1)).alias("n"))
+    counts = {"n_rules": lower(per_level).groupBy("i", "j").agg(F.sum("n").alias("n_rules"))}
+    for name, song in (("n_drivers", "prerule"), ("n_recommended", "postrule")):
+        songs = levels.select(song, "support_level", "confidence_level").distinct()
+        reached = lower(songs).select(song, "i", "j").distinct()
+        counts[name] = reached.groupBy("i", "j").agg(F.count(F.lit(1)).alias(name))
+    for table in counts.values():
+        out = out.join(table, ["i", "j"], "left")
+    return out.select("min_support", "min_confidence", *[F.coalesce(n, F.lit(0)).alias(n) for n in counts])
+
+
 def rules_from_pairs(
     pairs: DataFrame, n_baskets, min_support: float = 0.00001, min_confidence: float = 0.20
 ) -> DataFrame:
@@ -129,14 +182,7 @@ def rules_from_pairs(
 
     Lets one written pair table serve all three models of an evaluation.
     """
-    directed = directed_pairs(
-        pairs,
-        {
-            "c": ("n_users", "n_users"),
-            "n_pre": ("listeners_lo", "listeners_hi"),
-            "n_post": ("listeners_hi", "listeners_lo"),
-        },
-    ).withColumn("n_baskets", n_baskets)
+    directed = _rule_counts(pairs, n_baskets)
     rules = directed.where(
         at_least_share("c", min_support, "n_baskets") & at_least_share("c", min_confidence, "n_pre")
     )
@@ -256,6 +302,15 @@ SELECT c.a AS prerule, c.b AS postrule, c.c / nb.n AS support, c.c / na.k AS con
 FROM c JOIN ns na ON c.a = na.song_id JOIN ns nb2 ON c.b = nb2.song_id CROSS JOIN nb
 WHERE c.c * 100000 >= nb.n AND c.c * 5 >= na.k
 """
+RULE_THRESHOLD_SWEEP_SQL = """
+WITH rules AS (""" + ASSOCIATION_RULES_SQL.replace("SELECT c.a AS", "SELECT c.c, na.k, nb.n, c.a AS").split("WHERE c.c * 100000")[0] + """),
+s(min_support, per_support) AS (VALUES (0.00001, 100000), (0.0001, 10000), (0.001, 1000), (0.01, 100)),
+t(min_confidence, tenths) AS (VALUES (0.1, 1), (0.2, 2), (0.3, 3), (0.4, 4), (0.5, 5))
+SELECT CAST(min_support AS DOUBLE) AS min_support, CAST(min_confidence AS DOUBLE) AS min_confidence,
+       count(prerule) AS n_rules, count(DISTINCT prerule) AS n_drivers, count(DISTINCT postrule) AS n_recommended
+FROM s CROSS JOIN t LEFT JOIN rules r ON r.c * per_support >= r.n AND r.c * 10 >= tenths * r.k
+GROUP BY 1, 2
+"""
 AR_TOP10_MINED_SQL = """
 WITH rules AS (""" + ASSOCIATION_RULES_SQL + """),
 r AS (SELECT prerule AS driver_id, postrule AS also_id, confidence,

@@ -51,6 +51,10 @@ ORACLE_SQL: dict[str, str] = {
     "heavy_hitter_songs": sketches.HEAVY_HITTER_SONGS_SQL,
     "evaluate_nb": evaluate.EVALUATE_NB_SQL,
     "evaluate_ar": evaluate.EVALUATE_AR_SQL,
+    "evaluate_ar_imported": evaluate.EVALUATE_AR_IMPORTED_SQL,
+    "evaluate_cf_thresholded": evaluate.EVALUATE_CF_THRESHOLDED_SQL,
+    "rule_threshold_sweep": models.RULE_THRESHOLD_SWEEP_SQL,
+    "session_cooccurrence": events.SESSION_COOCCURRENCE_SQL,
     "scan_taste_tsv": lines.SCAN_TASTE_TSV_SQL,
     "load_taste_with_rejects": lines.LOAD_TASTE_WITH_REJECTS_SQL,
     "delivery_new_listeners": lines.DELIVERY_NEW_LISTENERS_SQL,

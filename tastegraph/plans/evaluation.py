@@ -20,7 +20,12 @@ from tastegraph.operators import models, pairs, split
 from tastegraph.sources.stage import StageStore
 from tastegraph.sources.text_files import write_csv
 
-MODEL_SCORES = {"cf": ["co_count"], "nb": ["co_count", "adjust_p"], "ar": ["confidence"]}
+MODEL_SCORES = {
+    "cf": ["co_count"],
+    "cf_thresholded": ["co_count", "adjust_p"],
+    "nb": ["co_count", "adjust_p"],
+    "ar": ["confidence"],
+}
 MODEL_SCORE = {"cf": "co_count", "nb": "adjust_p", "ar": "confidence"}
 
 
@@ -54,9 +59,11 @@ def write_split(
 
 
 def build_model(name: str, training: DataFrame, k: int = 10, nb_factor: float = 0.1) -> DataFrame:
-    """The top-k lists of model ``cf``, ``nb`` or ``ar`` built on ``training``."""
+    """The top-k lists of model ``cf``, ``cf_thresholded``, ``nb`` or ``ar`` built on ``training``."""
     if name == "cf":
         return models.cf_top_k(pairs.cooccurrence_rows(training), k)
+    if name == "cf_thresholded":
+        return models.cf_top_k_thresholded(models.nb_scores(training, nb_factor), k)
     if name == "nb":
         return models.nb_top_k(models.nb_scores(training, nb_factor), k)
     if name == "ar":
@@ -78,6 +85,15 @@ def evaluate_written(
     return ev.evaluate_model(written, held_out.seeds, held_out.targets, MODEL_SCORES[name])
 
 
+def evaluate_to_file(
+    name: str, held_out: HeldOutSplit, store: StageStore, export_dir: str, model: DataFrame | None = None
+) -> DataFrame:
+    """:func:`evaluate_written`, its rows stored and also exported as one headerless CSV file, overwriting."""
+    flagged = store.save(evaluate_written(name, held_out, store, model=model), f"{name}_evaluation")
+    write_csv(flagged, export_dir, mode="overwrite", single_file=True)
+    return flagged
+
+
 def shared_models(held_out: HeldOutSplit, store: StageStore, if_exists: str = "error", k: int = 10) -> dict:
     """All three models from one written pair table of the training rows.
 

@@ -78,7 +78,7 @@ class DoubleArray:
 
 
 class Vocabulary:
-    """Pieces with log scores, ready to encode and decode; picklable, so it can be broadcast.
+    """Pieces with log scores, ready to encode with; picklable, so it can be broadcast.
 
     ``pieces`` maps each piece (white space as the marker) to ``(id, score)``,
     ``byte_ids`` lists the ids of the 256 byte pieces.
@@ -201,10 +201,6 @@ class Vocabulary:
             self.known.clear()
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text whose pieces ``ids`` are; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
     """Pieces of a SentencePiece model file, with log scores.
@@ -254,16 +250,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
         flat = np.concatenate([np.frombuffer(ids, "int32") for ids in lists] or [np.zeros(0, "int32")])
         return pa.ListArray.from_arrays(offsets, flat, mask=pa.compute.is_null(texts))
 
-    return docs.withColumn(ids, to_ids(text))
+    # Marked so that a later use of the ids, such as decoding them, does not encode the texts once more.
+    return docs.withColumn(ids, to_ids.asNondeterministic()(text))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
     """``encoded`` with the text of the piece ids in column ``ids`` in a new column ``text``; null stays null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes)
 
     @F.arrow_udf("string")
     def to_text(lists: pa.Array) -> pa.Array:
-        words = shared.value
-        return pa.array((None if x is None else words.decode(x) for x in lists.to_pylist()), pa.string())
+        spelled = pa.array(shared.value, pa.binary()).take(lists.flatten())
+        lengths = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("int32")
+        joined = pa.compute.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
+        texts = (line.as_py().decode("utf-8", "replace")[1:] for line in joined)
+        return pa.array((t if known.as_py() else None for t, known in zip(texts, lists.is_valid(), strict=True)), pa.string())
 
     return encoded.withColumn(text, to_text(ids))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,13 @@ PHRASES = {
 }
 
 #: label | keyword | full name | short identifier; names and identifiers are expressions over words.
+#: The keyword stands in every spelling of the full name.
 LICENCES = """
 gpl-1.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?1(?: 0)? | (?:gnu )?gpl v?1(?: 0)?(?: only| or later)?
 gpl-2.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?2(?: 0)? | (?:gnu )?gpl v?2(?: 0)?(?: only| or later)?
 gpl-3.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?3(?: 0)? | (?:gnu )?gpl v?3(?: 0)?(?: only| or later)?
 gpl | general public | gnu general public licen[cs]e | (?:gnu )?gpl
-lgpl-2.0 | lesser general | (?:gnu )?(?:lesser|library) general public licen[cs]e (?:version |v)?2(?: 0)? | (?:gnu )?lgpl v?2(?: 0)?(?: only| or later)?
+lgpl-2.0 | general public | (?:gnu )?(?:lesser|library) general public licen[cs]e (?:version |v)?2(?: 0)? | (?:gnu )?lgpl v?2(?: 0)?(?: only| or later)?
 lgpl-2.1 | lesser general | (?:gnu )?lesser general public licen[cs]e (?:version |v)?2 1 | (?:gnu )?lgpl v?2 1(?: only| or later)?
 lgpl-3.0 | lesser general | (?:gnu )?lesser general public licen[cs]e (?:version |v)?3(?: 0)? | (?:gnu )?lgpl v?3(?: 0)?(?: only| or later)?
 lgpl | lesser general | (?:gnu )?lesser general public licen[cs]e | (?:gnu )?lgpl
@@ -45,14 +47,14 @@ gfdl | free documentation | (?:gnu )?free documentation licen[cs]e(?: (?:version
 apache-1.1 | apache | apache (?:software )?licen[cs]e (?:version |v)?1 1 | apache 1 1
 apache-2.0 | apache | apache (?:software )?licen[cs]e (?:version |v)?2(?: 0)? | apache v?2(?: 0)?
 apache | apache | apache (?:software )?licen[cs]e | apache
-mit | mit | (?:mit|expat) licen[cs]e | mit
+mit | licen | (?:mit|expat) licen[cs]e | mit
 mit-0 | attribution | mit no attribution(?: licen[cs]e)? | mit 0
-bsd-2-clause | clause | (?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[cs]e)? | bsd 2 clause
-bsd-3-clause | clause | (?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: licen[cs]e)? | bsd 3 clause
-bsd-4-clause | clause | (?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[cs]e)? | bsd 4 clause
+bsd-2-clause | bsd | (?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[cs]e)? | bsd 2 clause
+bsd-3-clause | bsd | (?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: licen[cs]e)? | bsd 3 clause
+bsd-4-clause | bsd | (?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[cs]e)? | bsd 4 clause
 bsd | bsd | bsd licen[cs]e | bsd
 0bsd | zero | (?:bsd zero clause|zero clause bsd)(?: licen[cs]e)? | 0bsd
-isc | isc | (?:isc|internet systems consortium) licen[cs]e | isc
+isc | licen | (?:isc|internet systems consortium) licen[cs]e | isc
 mpl-1.1 | mozilla | mozilla public licen[cs]e (?:version |v)?1 1 | mpl 1 1
 mpl-2.0 | mozilla | mozilla public licen[cs]e (?:version |v)?2(?: 0)? | mpl 2 0
 mpl | mozilla | mozilla public licen[cs]e | mpl
@@ -96,7 +98,8 @@ public-domain | public domain | (?:released|dedicated|placed) (?:in|into|to) the
 proprietary | rights | all rights reserved | proprietary licen[cs]e
 """
 
-_GRANT = r"(?:licen[cs]ed|released|distributed|available|published|provided|redistribute[d]?) under (?:the )?(?:terms (?:and conditions )?of )?(?:an? |the )?"
+_GRANTED = r"(?:licen[cs]ed|released|distributed|available|published|provided|redistribute[d]?) under"
+_GRANT = _GRANTED + r" (?:the )?(?:terms (?:and conditions )?of )?(?:an? |the )?"
 
 #: Forms in which a licence is named: class (smaller is stronger), confidence, expression around name or identifier.
 FORMS: dict[str, tuple[int, float, Callable[[str, str], str]]] = {
@@ -107,6 +110,13 @@ FORMS: dict[str, tuple[int, float, Callable[[str, str], str]]] = {
     "name": (2, 0.7, lambda name, short: name),
 }
 
+#: Every text that a rule matches has one of these words with its expression, whatever separates the words; the
+#: others are spared the scan.
+GATES = dict.fromkeys(("licen", "domain", "rights", "rail", "bsd", "commons", "attribution"), "") | {
+    "cc": "cc[^a-z]+by",
+    "under": _GRANTED.replace(" ", SEPARATORS),
+}
+
 _RULE = "struct<key:string,pattern:string,form:string,label:string,priority:int,score:double>"
 _HIT = "struct<start:int,end:int,form:string,label:string,priority:int,score:double,kept:boolean>"
 
@@ -114,8 +124,8 @@ _HIT = "struct<start:int,end:int,form:string,label:string,priority:int,score:dou
 def rules() -> list[dict]:
     """The ordered rules: every licence in every form, then the plain phrases.
 
-    A rule over short identifiers is gated by the identifier's first letters,
-    one over full names by the licence's keyword.
+    A rule is tried only on lines that contain its key: the licence's keyword
+    for full names, a word of the form itself for short identifiers.
     """
     listed = []
     table = [[cell.strip() for cell in row.split(" | ")] for row in LICENCES.strip().splitlines()]
@@ -130,6 +140,12 @@ def rules() -> list[dict]:
     return listed
 
 
+def _may_match(lowered: Column) -> Column:
+    """Whether one of the ``GATES`` opens for a lower-cased text."""
+    words = [F.contains(lowered, F.lit(word)) & (lowered.rlike(near) if near else F.lit(True)) for word, near in GATES.items()]
+    return reduce(Column.__or__, words)
+
+
 def _word_places(words: Column, is_edge: Callable[[Column], Column]) -> Column:
     return F.filter(F.transform(words, lambda w, i: F.when(is_edge(w), i)), lambda i: i.isNotNull())
 
@@ -200,9 +216,7 @@ def detect_licences(docs: DataFrame) -> DataFrame:
     """
     table = F.from_json(F.lit(json.dumps(rules())), f"array<{_RULE}>")
     text = F.coalesce("text", F.lit(""))
-    lowered = F.lower(text)
-    # Every rule needs one of these in its text; the test only spares the others the scan.
-    gate = lowered.rlike(r"licen|gpl|cc[^a-z]+by|domain|rights|rail|bsd|commons|clause|mit no")
+    gate = bound(F.lower(text), _may_match)
     line = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower_ascii(text), SEPARATORS, " ")), F.lit(" "))
     none = F.array().cast(f"array<{_HIT}>")
     hits = bound(

@@ -1,6 +1,7 @@
 """Licences, mixing, quality and near-duplicates on small made-up rows."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -28,10 +29,60 @@ def test_licences_are_found_and_the_contained_ones_suppressed(documents):
     assert licences.licence_report(documents([])).count() == 0
 
 
+def spellings(pattern):
+    """Every text that a rule's pattern matches; an open run of letters is left out or one letter long."""
+    at = 0
+
+    def either():
+        nonlocal at
+        done, begun = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, begun, at = done + begun, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                at += 3
+                some = either()
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                some = [c for c in map(chr, range(128)) if re.fullmatch(pattern[at : end + 1], c)]
+                at = end + 1
+            else:
+                some, at = [pattern[at]], at + 1
+            if pattern[at : at + 1] in ("?", "*"):
+                some, at = ["", *some], at + 1
+            begun = [start + more for start in begun for more in some]
+        return done + begun
+
+    return either()
+
+
 def test_every_rule_has_its_keyword_in_what_it_matches():
     table = licences.rules()
     assert len(table) > 200
     assert all(set(rule) == {"key", "pattern", "form", "label", "priority", "score"} for rule in table)
+    for rule in table:
+        for text in spellings(rule["pattern"]):
+            assert rule["key"] in f" {text} ", (rule, text)
+            spaced = text.replace(" ", "-\n")
+            assert any(word in spaced and re.search(near, spaced) for word, near in licences.GATES.items()), (rule, text)
+
+
+def test_licences_are_found_under_each_of_their_names(documents):
+    texts = {
+        "distributed under MPL 2.0": "mpl-2.0",
+        "available under Apache 2.0": "apache-2.0",
+        "Released under MIT": "mit",
+        "the Expat License": "mit",
+        "Simplified BSD": "bsd-2-clause",
+        "Modified BSD License": "bsd-3-clause",
+        "Internet Systems Consortium license": "isc",
+        "GNU Library General Public License version 2": "lgpl-2.0",
+        "MIT-No-Attribution": "mit-0",
+    }
+    rows = licences.licence_report(documents([(i, text, "a") for i, text in enumerate(texts)])).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in rows} == texts
 
 
 def test_targets_stop_at_the_cap_and_the_excess_is_shared(spark):

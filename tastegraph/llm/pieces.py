@@ -151,8 +151,9 @@ class Vocabulary:
             rows, node = np.arange(n), np.zeros(n, "int32")
             for at in range(start, length):
                 char = line[rows, at]
-                slot = np.minimum(base[node] + char, len(check) - 1)
-                on = (char > 0) & (check[slot] == node)
+                reached = base[node] + char
+                slot = np.minimum(reached, len(check) - 1)
+                on = (char > 0) & (reached == slot) & (check[slot] == node)
                 rows, node = rows[on], slot[on]
                 if not len(rows):
                     break

@@ -62,6 +62,15 @@ def test_segmentation_has_the_best_score():
         assert got == pytest.approx(best("▁" + text.replace(" ", "▁")))
 
 
+def test_rare_characters_after_the_last_prefix_stay_themselves():
+    texts = ["▁", "a", "b", "ab", "c", "d", "e"]
+    words = pieces.Vocabulary({p: (300 + i, -1.0 - i / 8) for i, p in enumerate(texts)}, list(range(256)))
+    for text in ("ab", "ac", "ad", "ae", "aeab"):
+        ids = words.encode([text])[0]
+        assert b"".join(words.bytes[i] for i in ids).decode() == f" {text}"
+        assert all(words.segment(part) == found for part, found in words.known.items())
+
+
 def test_any_text_survives_encoding(spark):
     words = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello world", "", None, " two  spaces \n\n", "▁ marker ▁▁", "漢字😀\x00ß", "x" * 5000, "tab\tnew\r\n"]

@@ -1,11 +1,12 @@
 """Document fingerprints that survive edits: context-triggered piecewise hashing.
 
 A rolling hash over the last seven bytes decides where a text is cut, so an
-edit moves only the cuts beside it.  Each chunk becomes one letter; the
-letters in order are the signature.  The block size, 3 times a power of two,
-sets how rare cuts are; it is the smallest that gives fewer than 64, and the
-signature at twice that size is kept too, so that texts of somewhat
-different length can be compared.  Likeness is one minus the edit distance
+edit moves only the cuts beside it.  Each chunk becomes one letter where it
+first occurs; the letters in order are the signature.  The block size, 3 times
+a power of two, sets how rare cuts are; it is the smallest that gives fewer
+than 64 different chunks, so that a passage repeated many times is described
+as finely as one that stands once.  The signature at twice that size is kept
+too, so that texts of somewhat different length can be compared.  Likeness is one minus the edit distance
 of two signatures of the same block size over the longer one's length.
 """
 
@@ -35,12 +36,16 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(ups, dtype="uint64"), np.cumprod(downs, dtype="uint64")
 
 
-def _signature(sums: np.ndarray, cuts: np.ndarray, downs: np.ndarray) -> str:
-    """One letter for each chunk that ends at one of ``cuts``, and one for the rest of the text."""
+def _chunks(sums: np.ndarray, cuts: np.ndarray, downs: np.ndarray) -> np.ndarray:
+    """Hashes of the different chunks that end at ``cuts`` or at the end of the text, by first occurrence."""
     ends = np.append(cuts + 1, len(sums) - 1)
     starts = np.concatenate([[0], ends[:-1]])
     kept = ends > starts
     chunks = (sums[ends[kept]] - sums[starts[kept]]) * downs[starts[kept]] * np.uint64(_MIX)
+    return chunks[np.sort(np.unique(chunks, return_index=True)[1])]
+
+
+def _signature(chunks: np.ndarray) -> str:
     return LETTERS[(chunks >> np.uint64(58)).astype("intp")].tobytes().decode()
 
 
@@ -65,11 +70,16 @@ def fuzzy_hash(text: str) -> str:
         return cuts[rolled[cuts] % block == block - 1]
 
     block = SMALLEST_BLOCK
-    cuts = np.flatnonzero(rolled % SMALLEST_BLOCK == SMALLEST_BLOCK - 1)
-    while len(cuts) >= MOST_CHUNKS:
+    levels = [np.flatnonzero(rolled % SMALLEST_BLOCK == SMALLEST_BLOCK - 1)]
+    while len(levels[-1]) >= MOST_CHUNKS:
         block *= 2
-        cuts = finer(cuts, block)
-    return f"{block}:{_signature(sums, cuts, downs)}:{_signature(sums, finer(cuts, 2 * block), downs)}"
+        levels.append(finer(levels[-1], block))
+    cuts = levels.pop()
+    chunks, wider = _chunks(sums, cuts, downs), _chunks(sums, finer(cuts, 2 * block), downs)
+    # Cuts inside a repeated passage vanish all at once, so smaller blocks may have few different chunks as well.
+    while levels and len(closer := _chunks(sums, levels.pop(), downs)) <= MOST_CHUNKS:
+        block, chunks, wider = block // 2, closer, chunks
+    return f"{block}:{_signature(chunks)}:{_signature(wider)}"
 
 
 @F.arrow_udf(StringType())

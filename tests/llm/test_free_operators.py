@@ -109,6 +109,17 @@ def test_fingerprints_follow_edits(spark):
     assert same == 1 and edited > 0.9 and 0.35 < half < 0.7 and unlike < 0.25 and empty == 1 and 0 <= odd <= 1
 
 
+def test_repeated_passages_keep_a_telling_fingerprint(spark):
+    random = np.random.default_rng(6)
+    one, two = (" ".join("".join(random.choice(list("abcdefgh"), 6)) for _ in range(40)) + "\n" for _ in range(2))
+    pairs = [(one * 300, one * 150 + "some new words " + one * 150), (one * 300, two * 300), (one * 300, one * 150 + two * 150)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i long, a string, b string")
+    marked = fuzzyhash.fingerprint(fuzzyhash.fingerprint(table, "a", "fa"), "b", "fb").orderBy("i")
+    edited, unlike, half = (r[0] for r in marked.select(fuzzyhash.likeness(F.col("fa"), F.col("fb"))).collect())
+    assert edited > 0.8 and unlike < 0.25 and 0.35 < half < 0.7
+    assert all(16 <= len(r.fa.split(":")[1]) <= 64 for r in marked.collect())
+
+
 PAGE = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
 <div class="main"><aside>Side</aside><div class="post p{n}"><h1>Head &amp; line</h1><p>One <b>bo</b>ld&nbsp;word {text}<p>Two<br>lines
 <form>Sign up <input></form><ul><li>Item</ul><div id="comments"><p>First comment</p></div></div></div><script>var a = "<p>";</script>

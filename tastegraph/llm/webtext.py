@@ -1,10 +1,10 @@
 """Main text of web pages, by a container path that the pages of a host agree on.
 
-Every page is searched for the innermost container that still holds nearly
-all of its running text.  The path to it, tags and classes with numbers taken
+Every page is searched for the innermost container that still holds all of
+its running text.  The path to it, tags and classes with numbers taken
 out, is the page's vote; the host's most voted path is then used to extract
 the text of all its pages.  One odd page no longer misleads the extraction,
-and a page that lacks the path falls back to its own container.
+and a page that has much of its text elsewhere falls back to its own container.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ AROUND = re.compile(
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 RAW = re.compile(r"(?i)script|style|textarea|title|noscript|template")
 NAMED = re.compile(r"(?i)(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+HEADING = re.compile(r">h[1-6](?:\.[^>]*)?$")
 ROOT = ""
 
 
@@ -64,7 +65,7 @@ def _pieces(html: str) -> list[tuple[str, str, bool]]:
         _, path, skipped = stack[-1]
         text = html[at : token.start() if token else len(html)]
         if text and not skipped:
-            found.append((path, unescape(text), links > 0))
+            found.append((path, unescape(text), links > 0 and not HEADING.search(path)))
         if not token:
             return found
         at = token.end()
@@ -98,8 +99,8 @@ def _pieces(html: str) -> list[tuple[str, str, bool]]:
         stack.append((tag, f"{stack[-1][1]}>{step}", stack[-1][2] or around))
 
 
-def best_container(pieces: list[tuple[str, str, bool]], share: float = 0.85) -> str:
-    """Path of the innermost container that holds at least ``share`` of the text outside links."""
+def best_container(pieces: list[tuple[str, str, bool]]) -> str:
+    """Path of the innermost container that holds all text outside links."""
     sizes: dict[str, int] = {}
     for path, text, linked in pieces:
         sizes[path] = sizes.get(path, 0) + (0 if linked else len(text.strip()))
@@ -108,21 +109,26 @@ def best_container(pieces: list[tuple[str, str, bool]], share: float = 0.85) ->
         while path:
             totals[path] = totals.get(path, 0) + size
             path = path.rpartition(">")[0]
-    least = share * sum(sizes.values())
+    every = sum(sizes.values())
     # Paragraphs and headings hold text; what holds them is the container.
-    holders = [p for p, n in totals.items() if n >= least and n and not re.search(r">(?:p|h[1-6]|li|td|pre|blockquote)(?:\.[^>]*)?$", p)]
+    holders = [p for p, n in totals.items() if n == every and n and not re.search(r">(?:p|h[1-6]|li|td|pre|blockquote)(?:\.[^>]*)?$", p)]
     return max(holders, key=lambda p: (p.count(">"), p), default=ROOT)
 
 
-def extract(html: str, path: str | None) -> str:
-    """The page's running text inside ``path``, or inside its own best container if it has no text there."""
+def extract(html: str, path: str | None, share: float = 0.85) -> str:
+    """The page's running text inside ``path``, or inside its own best container if ``path`` has less than ``share`` of it."""
     pieces = _pieces(html)
-    for inside in (path, best_container(pieces)):
-        if inside is not None:
-            text = "".join(t for p, t, _ in pieces if p == inside or p.startswith(inside + ">"))
-            if text := " ".join(text.split()):
-                return text
-    return ""
+
+    def inside(container: str) -> list[tuple[str, str, bool]]:
+        return [piece for piece in pieces if piece[0] == container or piece[0].startswith(container + ">")]
+
+    def size(some: list[tuple[str, str, bool]]) -> int:
+        return sum(len(text.strip()) for _, text, linked in some if not linked)
+
+    chosen = inside(path) if path is not None else []
+    if not size(chosen) or size(chosen) < share * size(pieces):
+        chosen = inside(best_container(pieces))
+    return " ".join("".join(text for _, text, _ in chosen).split())
 
 
 @F.arrow_udf(StringType())

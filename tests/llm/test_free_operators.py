@@ -135,3 +135,13 @@ def test_pages_give_their_article(spark):
     assert found[0] == found[3] == f"Head & line One bold word {text}Two lines Item"
     assert (found[8], found[9], found[10], found[11]) == ("just this", "", "", "no tags < here")
     assert [r.path for r in webtext.host_paths(pages).where("host = 'h.org'").collect()] == [">html>body>div.main>div.p#.post"]
+
+
+def test_headings_leads_and_other_templates_keep_their_text():
+    body = "<p>" + "long text " * 30 + "</p>"
+    page = f"<body><article><h1><a href='/'>Head</a></h1><p>Lead</p><div class=body>{body}</div></article></body>"
+    assert webtext.extract(page, None).startswith("Head Lead long text")
+    listed = "<article><h1>Head</h1><p>Lead</p><ul>" + "<li>one more item" * 40 + "</ul></article>"
+    assert webtext.extract(listed, None).startswith("Head Lead one more item")
+    other = f"<body><div class=box>Short box</div><section>{body}</section></body>"
+    assert "long text" in webtext.extract(other, ">body>div.box")

@@ -39,41 +39,90 @@ AROUND = re.compile(
     r"commentlist|disqus|replies|respond|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|"
     r"signup|login|search|share|sharing|social|related|recommend(?:ed|ations)?|toolbar|tags|skip)(?:$|[^a-z])"
 )
+#: Words in a class that only say what the element has or lacks, as in "with-sidebar".
+LAYOUT = re.compile(r"(?:^|[^a-z])(?:with|without|has|no|not)[^a-z]")
+#: Names of parts that may hold more text than the article, and articles of their own.
+BESIDE = re.compile(r"(?:^|[^a-z])(?:comments?|commentlist|disqus|replies|respond|related|recommend(?:ed|ations)?|sidebar|widget)(?:$|[^a-z])")
+ARTICLE = re.compile(r">(?:article|main)(?:[.>]|$)")
+HEADING = re.compile(r">h[1-6](?:\.[^>]*)?$")
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 RAW = re.compile(r"(?i)script|style|textarea|title|noscript|template")
 NAMED = re.compile(r"(?i)(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
-HEADING = re.compile(r">h[1-6](?:\.[^>]*)?$")
 ROOT = ""
+#: How an element is treated: read, skipped unless it turns out to wrap the article, or always skipped.
+READ, DOUBTFUL, NEVER = range(3)
 
 
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """The generalised step for an element, and whether its content is skipped."""
+def _element(tag: str, attributes: str) -> tuple[str, int]:
+    """The generalised step for an element, and how its content is treated."""
     named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMED.finditer(attributes)} if attributes else {}
     classes = sorted({re.sub(r"\d+", "#", name) for name in named.get("class", "").split()})
-    skipped = tag in SKIPPED or (tag not in ("html", "body", "article", "main") and any(AROUND.search(v) for v in named.values()))
-    return ".".join([tag, *classes]), skipped
+    step = ".".join([tag, *classes])
+    if tag in SKIPPED:
+        return step, DOUBTFUL if tag == "form" else NEVER
+    if tag in ("html", "body", "article", "main"):
+        return step, READ
+    marks = [name for value in named.values() for name in value.split() if AROUND.search(name) and not LAYOUT.search(name)]
+    return step, NEVER if any(map(BESIDE.search, marks)) else DOUBTFUL if marks else READ
+
+
+def _without_surroundings(found: list[tuple[str, str, bool, int]], doubtful: list[tuple[int, bool]]) -> list[tuple[str, str, bool]]:
+    """The pieces outside the ``doubtful`` elements and in those of them that wrap the article.
+
+    ``doubtful`` has the number of the doubtful element around each one, and
+    whether it is in an article; number 0 is the page.  An element is a
+    wrapper if it holds the page's only article, or more text than all that
+    is read without it.
+    """
+    own, whole, articles = ([0] * len(doubtful) for _ in range(3))
+    for path, text, linked, number in found:
+        size = 0 if linked else len(text.strip())
+        if not size:
+            continue
+        own[number] += size
+        in_article = size if ARTICLE.search(path) else 0
+        while number:
+            whole[number] += size
+            articles[number] += in_article
+            number = doubtful[number][0]
+        articles[0] += in_article
+    opened = {0}
+    while True:
+        shown = sum(own[i] for i in opened)
+        closed = [i for i in range(1, len(doubtful)) if i not in opened and doubtful[i][0] in opened]
+        has_article = articles[0] > sum(articles[i] for i in closed)
+        wrappers = [
+            i for i in closed if (articles[i] and not has_article) or (whole[i] > shown and (doubtful[i][1] or not has_article))
+        ]
+        if not wrappers:
+            return [(path, text, linked) for path, text, linked, number in found if number in opened]
+        opened.add(max(wrappers, key=lambda i: whole[i]))
 
 
 def _pieces(html: str) -> list[tuple[str, str, bool]]:
-    """``path, text, linked`` for the running text of a page in order; a break between blocks is a space."""
-    steps: dict[tuple[str, str], tuple[str, bool]] = {}
-    stack: list[tuple[str, str, bool]] = [("", ROOT, False)]
-    found: list[tuple[str, str, bool]] = []
+    """``path, text, linked`` for the running text of a page in order; a break between blocks is a space.
+
+    A linked heading counts as text, not as a link.
+    """
+    steps: dict[tuple[str, str], tuple[str, int]] = {}
+    stack: list[tuple[str, str, bool, int]] = [("", ROOT, False, 0)]
+    found: list[tuple[str, str, bool, int]] = []
+    doubtful = [(0, False)]
     at, links = 0, 0
     while True:
         token = TOKEN.search(html, at)
-        _, path, skipped = stack[-1]
+        _, path, skipped, number = stack[-1]
         text = html[at : token.start() if token else len(html)]
         if text and not skipped:
-            found.append((path, unescape(text), links > 0 and not HEADING.search(path)))
+            found.append((path, unescape(text), links > 0 and not HEADING.search(path), number))
         if not token:
-            return found
+            return _without_surroundings(found, doubtful)
         at = token.end()
         if not token[2]:
             continue
         tag = token[2].lower()
         if tag not in INLINE and not skipped:
-            found.append((path, " ", False))
+            found.append((path, " ", False, number))
         if tag == "a":
             links = 0 if token[1] else 1
         if tag in INLINE:
@@ -95,8 +144,12 @@ def _pieces(html: str) -> list[tuple[str, str, bool]]:
         key = (tag, token[3])
         if key not in steps:
             steps[key] = _element(*key)
-        step, around = steps[key]
-        stack.append((tag, f"{stack[-1][1]}>{step}", stack[-1][2] or around))
+        step, treated = steps[key]
+        _, path, skipped, number = stack[-1]
+        if treated == DOUBTFUL and not skipped:
+            doubtful.append((number, bool(ARTICLE.search(path))))
+            number = len(doubtful) - 1
+        stack.append((tag, f"{path}>{step}", skipped or treated == NEVER, number))
 
 
 def best_container(pieces: list[tuple[str, str, bool]]) -> str:

@@ -145,3 +145,13 @@ def test_headings_leads_and_other_templates_keep_their_text():
     assert webtext.extract(listed, None).startswith("Head Lead one more item")
     other = f"<body><div class=box>Short box</div><section>{body}</section></body>"
     assert "long text" in webtext.extract(other, ">body>div.box")
+
+
+def test_wrappers_named_after_their_surroundings_keep_the_article():
+    inner = "<h1>Head</h1><p>" + "long text " * 30 + "</p>"
+    around = "<div class=sidebar>Side</div><select><option>Pick</select><div id=comments><p>" + "I agree " * 90 + "</div>"
+    want = " ".join(("Head " + "long text " * 30).split())
+    for start in ("<div class='content with-sidebar'>", "<div class=no-sidebar>", "<div class=has-header>", "<form id=page>", "<div class=search-page>"):
+        end = "</form>" if "form" in start else "</div>"
+        for article in (inner, f"<article>{inner}</article>"):
+            assert webtext.extract(f"<body>{start}{article}{around}{end}</body>", None) == want, start

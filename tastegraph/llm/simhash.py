@@ -169,13 +169,17 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 4, max_bits: int = 4) -
 
 
 def without_near_duplicates(docs: DataFrame, shingle_size: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group, columns unchanged.
+    """One row of ``docs`` for each near-duplicate group, that with the smallest ``doc_id``, columns unchanged.
 
-    Rows repeated under one kept ``doc_id`` are reduced to one of them.
+    Every text is judged on its own, also where rows share a ``doc_id`` or
+    have none; a row without one is kept only if its whole group has none.
     """
-    groups = near_duplicates(docs, shingle_size, max_bits)
-    kept = written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "simhash-kept")
+    key = F.col("doc_id")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Equal texts under one id are reduced to one row, so that the id and the text's hash name a single row.
+        docs = written(docs.dropDuplicates(["doc_id", "text"]), "simhash-rows")
+        key = F.struct(key.isNull().alias("unnamed"), key, F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_size, max_bits)
+    kept = written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")), "simhash-kept")
     # The list of kept documents grows with the corpus, so it is never broadcast.
-    one = docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return one.dropDuplicates(["doc_id"]) if repeated else one
+    return docs.join(kept.hint("merge"), key.eqNullSafe(F.col("kept")), "left_semi")

@@ -164,6 +164,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_different_texts_under_one_id_or_none_are_all_kept(documents):
+    draw = random.Random(7)
+    texts = [" ".join(f"w{draw.randrange(500)}" for _ in range(60)) for _ in range(9)]
+    rows = [(None, text, "a") for text in texts[:5]] + [(7, text, "a") for text in texts[5:8]] + [(8, texts[8], "a")]
+    copies = [(None, texts[0], "b"), (None, texts[8], "b"), (7, texts[5], "b"), (9, texts[6], "b"), (None, "", "a"), (None, None, "a")]
+    kept = simhash.without_near_duplicates(documents(rows + copies)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept if r.text) == sorted((i or 0, text) for i, text, _ in rows)
+    assert len(kept) == len(rows) + 1
+
+
 def test_crowded_buckets_give_the_same_groups(spark):
     base = 0x0123456789ABCDEF
     fps = spark.createDataFrame([(base ^ (1 << a) ^ (1 << b),) for a in range(0, 40, 3) for b in range(1, 40, 5) if a != b], "fp long")

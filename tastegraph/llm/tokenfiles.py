@@ -17,16 +17,37 @@ from pyspark.sql import functions as F
 from tastegraph.llm.stages import written
 
 
+#: What one task reads of the token files, in bytes.
+TASK_BYTES = 64 << 20
+
+
 def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
     """``file, block, tokens`` of the binary files under ``path``, in blocks of ``block_bytes``.
 
-    Spark reads a binary file whole, so files should stay well below 2 GB.
+    Files of any size in a file system that all workers share are read block
+    by block, many tasks to a file.  From other stores Spark reads each file
+    whole, so there files must stay below 2 GB.
     """
     files = spark.read.format("binaryFile").load(path)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(block_bytes))
-    return files.select(F.col("path").alias("file"), "content", F.posexplode(starts).alias("block", "start")).select(
-        "file", F.col("block").cast("long").alias("block"), F.expr(f"substring(content, int(start) + 1, {block_bytes})").alias("tokens")
-    )
+    first = F.lit(0).cast("long")
+    starts = F.posexplode(F.sequence(first, F.greatest(F.col("length") - 1, first), F.lit(block_bytes).cast("long"))).alias("block", "start")
+    stores = files.groupBy(F.startswith("path", F.lit("file:")).alias("shared")).agg(F.sum("length").alias("n")).collect()
+    if not all(store.shared for store in stores):
+        blocks = files.select(F.col("path").alias("file"), "content", starts)
+        part = F.expr(f"substring(content, int(start) + 1, {block_bytes})")
+        return blocks.select("file", F.col("block").cast("long").alias("block"), part.alias("tokens"))
+
+    def read(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                with open(row["file"].removeprefix("file:"), "rb") as tokens:
+                    tokens.seek(row["start"])
+                    part = tokens.read(block_bytes)
+                yield pa.RecordBatch.from_pydict({"file": [row["file"]], "block": pa.array([row["block"]], pa.int64()), "tokens": pa.array([part], pa.binary())})
+
+    tasks = max(spark.sparkContext.defaultParallelism, sum(store.n for store in stores) // TASK_BYTES + 1)
+    blocks = files.select(F.col("path").alias("file"), starts).repartition(tasks)
+    return blocks.mapInArrow(read, "file string, block long, tokens binary")
 
 
 def document_lengths(blocks: DataFrame, separator: int, width: int = 2) -> DataFrame:

@@ -96,6 +96,16 @@ def test_raw_token_files_are_read_in_blocks(spark, scratch):
     assert sorted(r.n_tokens for r in found) == [1] + [2] * 50
 
 
+def test_token_files_are_never_read_whole(spark, scratch):
+    np.array([3, 4, 9] * 500, "<u2").tofile(f"{scratch}/more tokens.bin")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    try:
+        blocks = tokenfiles.read_token_files(spark, scratch, 14)
+        assert sorted(r.n_tokens for r in tokenfiles.document_lengths(blocks, 9).collect()) == [2] * 500
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_fingerprints_follow_edits(spark):
     random = np.random.default_rng(2)
     text = " ".join("".join(random.choice(list("abcdefgh"), 6)) for _ in range(900))

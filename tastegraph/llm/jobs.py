@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.llm import licences, mixing, pieces, quality, simhash, vectors, webtext
+from tastegraph.llm import compression, licences, mixing, pieces, quality, simhash, vectors, webtext
 from tastegraph.tables import read_table
 
 
@@ -64,3 +64,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = webtext.main_texts(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetition of every document, and whether the quality rules keep it."""
+    return compression.report(read_table(spark, data_dir, "documents"))

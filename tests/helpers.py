@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["taste", "songs", "play_events", "taste_lines", "song_lines", "test_panel", "rule_imports"]
+TABLES = ["taste", "taste_previous", "songs", "play_events", "taste_lines", "song_lines", "test_panel", "rule_imports"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,7 +1,6 @@
 """Round trips of the comma-separated exports, stage modes and atomic publishing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tastegraph.sources import merge, text_files
 from tastegraph.sources.stage import StageStore
@@ -62,6 +61,6 @@ def test_read_lines_feeds_the_parsers(spark, scratch):
     path = f"{scratch}/delivery.tsv"
     with open(path, "w", encoding="utf-8") as out:
         out.write("u1\tA\t3\nu2\tB\tx\n")  # made-up delivery lines
-    parsed = lines.load_taste_lines(lines.read_lines(spark, path).withColumn("line_no", F.lit(0)))
-    got = sorted((r.rejected, r.user_id or "") for r in parsed.collect())
-    assert got == [(False, "u1"), (True, "")]
+    parsed = lines.load_taste_lines(lines.read_lines(spark, path))
+    got = sorted((r.line_no, r.rejected, r.user_id or "") for r in parsed.collect())
+    assert got == [(1, False, "u1"), (2, True, "")]

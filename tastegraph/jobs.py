@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.operators import (
+    audience,
     catalog,
+    charts,
+    concurrency,
     counts,
     events,
     factors,
     graph,
     models,
     pairs,
+    patterns,
+    rollup,
     similarity,
     sketches,
     split,
@@ -540,3 +545,46 @@ def cf_nb_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     pair_table = store.save(pairs.unordered_pairs(taste, with_song_stats=True), "song_pairs")
     built = models.models_from_pairs(pair_table, taste, 10)
     return models.list_overlap(built["cf"], built["nb"])
+
+
+def play_chart_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play with the chart rank its song had last reached before that day."""
+    return charts.play_chart_rank(_events(spark, data_dir))
+
+
+def concurrent_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the most listeners in a session at the same moment."""
+    return concurrency.concurrent_listeners(events.listening_sessions(_events(spark, data_dir)))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, returning and total listeners of each artist by week, from stored summaries."""
+    store = StageStore.fresh(spark, "audience_overlap")
+    summaries = store.save(audience.weekly_summaries(_events(spark, data_dir)), "weekly_summaries")
+    return audience.audience_overlap(summaries, _songs(spark, data_dir))
+
+
+def plays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and distinct listeners by day, client and artist with every subtotal."""
+    store = StageStore.fresh(spark, "plays_rollup")
+    return rollup.plays_rollup(_events(spark, data_dir), _songs(spark, data_dir), store)
+
+
+def taste_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts and deletes between two loads of the listening table, written and proven by a replay."""
+    store = StageStore.fresh(spark, "taste_change_feed")
+    return delivery_plan.taste_change_feed(read_table(spark, data_dir, "taste_previous"), _taste(spark, data_dir), store)
+
+
+# ---------------------------------------------------------------------------
+# Patterns of songs
+
+def multi_song_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules with one or two antecedent songs at support 0.01 and confidence 0.2."""
+    return patterns.multi_song_rules(_taste(spark, data_dir), StageStore.fresh(spark, "multi_song_rules"))
+
+
+def listening_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series of two to four songs that several listening sessions play in the same order."""
+    songs = events.session_songs(_events(spark, data_dir))
+    return patterns.listening_sequences(songs, StageStore.fresh(spark, "listening_sequences"))

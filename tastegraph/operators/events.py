@@ -66,6 +66,8 @@ def daily_trending(events: DataFrame, k: int = 10) -> DataFrame:
 def session_songs(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per user, session number and song (NULL included): first and last play, number of plays.
 
+    ``place`` orders a session's songs by their first plays.
+
     A new session starts after more than ``gap_minutes`` of silence.
 
     A user's plays are never ordered in one task.  They are split by play
@@ -101,7 +103,10 @@ def session_songs(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "session", F.col("offset") + F.col("day_session")
     )
     return numbered.groupBy("user_id", "session", "song_id").agg(
-        F.min("played_at").alias("first"), F.max("played_at").alias("last"), F.count(F.lit(1)).alias("n")
+        F.min("played_at").alias("first"),
+        F.max("played_at").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("played_at", "event_id")).alias("place"),
     )
 
 

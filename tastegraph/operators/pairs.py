@@ -92,6 +92,23 @@ def _with_blocks(user_songs: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def joined_pairs(user_songs: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Every unordered pair of a user's songs once, as aliases ``l`` and ``r`` of its two rows.
+
+    ``user_songs`` has one row per (user, song), with any further columns;
+    ``l.song_id < r.song_id`` in binary order.
+    """
+    blocked = _with_blocks(user_songs, block_size)
+    cond = (
+        (F.col("l.user_id") == F.col("r.user_id"))
+        & (F.col("l.bi") == F.col("r.bi"))
+        & (F.col("l.bj") == F.col("r.bj"))
+        & (F.col("l.song_id") < F.col("r.song_id"))
+        & ((F.col("l.bi") == F.col("l.bj")) | (F.col("l.blk") != F.col("r.blk")))
+    )
+    return blocked.alias("l").join(blocked.alias("r"), cond)
+
+
 #: Parts over which the listeners of one song are spread when its statistics are joined to them.
 SONG_SALTS = 16
 
@@ -125,17 +142,7 @@ def unordered_pairs(
         keep += ["listeners", "counted_rows"]
     else:
         us = user_song_counts(taste)
-    blocked = _with_blocks(us.select(*keep), block_size)
-    lhs = blocked.alias("l")
-    rhs = blocked.alias("r")
-    cond = (
-        (F.col("l.user_id") == F.col("r.user_id"))
-        & (F.col("l.bi") == F.col("r.bi"))
-        & (F.col("l.bj") == F.col("r.bj"))
-        & (F.col("l.song_id") < F.col("r.song_id"))
-        & ((F.col("l.bi") == F.col("l.bj")) | (F.col("l.blk") != F.col("r.blk")))
-    )
-    joined = lhs.join(rhs, cond)
+    joined = joined_pairs(us.select(*keep), block_size)
     aggs = [
         F.count(F.lit(1)).alias("n_users"),
         F.sum(F.col("l.n_rows") * F.col("r.n_counted")).alias("rows_lo_hi"),

@@ -9,8 +9,22 @@ the job names.
 
 from __future__ import annotations
 
-from tastegraph.operators import catalog, counts, evaluate, events, models, pairs, similarity, sketches, split
-from tastegraph.sources import lines, text_files
+from tastegraph.operators import (
+    catalog,
+    charts,
+    concurrency,
+    counts,
+    evaluate,
+    events,
+    models,
+    pairs,
+    patterns,
+    rollup,
+    similarity,
+    sketches,
+    split,
+)
+from tastegraph.sources import changes, lines, text_files
 
 ORACLE_SQL: dict[str, str] = {
     "distinct_users": counts.DISTINCT_USERS_SQL,
@@ -55,6 +69,12 @@ ORACLE_SQL: dict[str, str] = {
     "evaluate_cf_thresholded": evaluate.EVALUATE_CF_THRESHOLDED_SQL,
     "rule_threshold_sweep": models.RULE_THRESHOLD_SWEEP_SQL,
     "session_cooccurrence": events.SESSION_COOCCURRENCE_SQL,
+    "play_chart_rank": charts.PLAY_CHART_RANK_SQL,
+    "concurrent_listeners": concurrency.CONCURRENT_LISTENERS_SQL,
+    "plays_rollup": rollup.PLAYS_ROLLUP_SQL,
+    "taste_change_feed": changes.TASTE_CHANGE_FEED_SQL,
+    "multi_song_rules": patterns.MULTI_SONG_RULES_SQL,
+    "listening_sequences": patterns.LISTENING_SEQUENCES_SQL,
     "scan_taste_tsv": lines.SCAN_TASTE_TSV_SQL,
     "load_taste_with_rejects": lines.LOAD_TASTE_WITH_REJECTS_SQL,
     "delivery_new_listeners": lines.DELIVERY_NEW_LISTENERS_SQL,

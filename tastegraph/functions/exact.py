@@ -37,3 +37,13 @@ def at_least_share(count: Column | str, share: float | str | Fraction, base: Col
     """``count >= share * base``, compared exactly."""
     f = as_fraction(share)
     return _scaled(count, f.denominator) >= _scaled(base, f.numerator)
+
+
+def exact_ratio(part: Column | str, whole: Column) -> Column:
+    """``part / whole`` to 26 decimals, for ordering by ratios that are equal only if they are so exactly.
+
+    Two different ratios with wholes below 10**13 never share a value; NULL
+    where ``whole`` is 0.
+    """
+    c = F.col(part) if isinstance(part, str) else part
+    return c.cast("decimal(12,0)") / F.nullif(whole.cast("decimal(25,0)"), F.lit(0).cast("decimal(25,0)"))

@@ -29,12 +29,13 @@ from tastegraph.operators import (
 )
 from tastegraph.operators import evaluate as ev
 from tastegraph.plans import deliveries as delivery_plan
-from tastegraph.plans import evaluation
+from tastegraph.plans import erasure, evaluation
 from tastegraph.plans import models as model_plan
+from tastegraph.plans import next_songs, playlists, recordings, refresh
 from tastegraph.plans import splits as split_plan
 from tastegraph.sources import lines, text_files
 from tastegraph.sources.stage import StageStore
-from tastegraph.sources.text_files import read_evaluation_csv, write_csv
+from tastegraph.sources.text_files import read_evaluation_csv
 from tastegraph.tables import read_table
 
 
@@ -273,8 +274,8 @@ def export_evaluation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     store, held_out = _held_out(spark, data_dir, "export_evaluation_csv")
     flagged = evaluation.evaluate_written("cf", held_out, store)
     folder = f"{store.location}/exports/cf_evaluation"
-    write_csv(flagged, folder, mode="error")
-    write_csv(flagged, folder, mode="overwrite")
+    text_files.export_evaluation(flagged, folder, mode="error")
+    store.save(text_files.export_evaluation(flagged, folder), "cf_evaluation_left_out")
     return read_evaluation_csv(spark, folder, flagged.schema)
 
 
@@ -588,3 +589,49 @@ def listening_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series of two to four songs that several listening sessions play in the same order."""
     songs = events.session_songs(_events(spark, data_dir))
     return patterns.listening_sequences(songs, StageStore.fresh(spark, "listening_sequences"))
+
+
+# ---------------------------------------------------------------------------
+# Whole jobs
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both deliveries into the stored tables and rebuild both top-10 models with new titles."""
+    tables = [read_table(spark, data_dir, name) for name in ("taste", "songs", "taste_lines", "song_lines")]
+    return refresh.nightly_refresh(*tables, StageStore.fresh(spark, "nightly_refresh"))
+
+
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver song, how its shared-listener list changed since the earlier load of the listening table."""
+    before, store = read_table(spark, data_dir, "taste_previous"), StageStore.fresh(spark, "model_drift_report")
+    return refresh.model_drift_report(before, _taste(spark, data_dir), store)
+
+
+def time_ordered_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit metrics of the three models on the songs that panel users took up later."""
+    store = StageStore.fresh(spark, "time_ordered_evaluation")
+    return evaluation.time_ordered_evaluation(_events(spark, data_dir), _panel(spark, data_dir), store)
+
+
+def recording_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording, the ten others with the most shared listeners, spellings and duplicate songs merged."""
+    store = StageStore.fresh(spark, "recording_top10")
+    return recordings.recording_top_k(_taste(spark, data_dir), _songs(spark, data_dir), store)
+
+
+def next_song_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the next song of later sessions is among those that followed before."""
+    return next_songs.next_song_evaluation(_events(spark, data_dir), StageStore.fresh(spark, "next_song_evaluation"))
+
+
+def listener_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unheard songs per listener from all three models, at most two of an artist."""
+    store = StageStore.fresh(spark, "listener_playlists")
+    return playlists.listener_playlists(_taste(spark, data_dir), _songs(spark, data_dir), store)
+
+
+def listener_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forget the panel's listeners in every table; the pair counts that fall."""
+    listener = erasure.listener_key("user_id")
+    tables = {name: (read_table(spark, data_dir, name), listener) for name in ("taste", "taste_previous", "play_events")}
+    tables["taste_lines"] = read_table(spark, data_dir, "taste_lines"), erasure.line_listener("line")
+    return erasure.erase_listeners(tables, _panel(spark, data_dir), StageStore.fresh(spark, "listener_erasure"))

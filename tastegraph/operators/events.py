@@ -63,10 +63,8 @@ def daily_trending(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("day", "song_id", "listeners", "plays", "rank")
 
 
-def session_songs(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per user, session number and song (NULL included): first and last play, number of plays.
-
-    ``place`` orders a session's songs by their first plays.
+def session_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Every play of a known user with its ``session``, numbered per user.
 
     A new session starts after more than ``gap_minutes`` of silence.
 
@@ -99,10 +97,18 @@ def session_songs(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     offsets = day_starts.select(
         "user_id", "day", F.coalesce(F.sum("n_starts").over(earlier), F.lit(0)).alias("offset")
     )
-    numbered = flagged.join(offsets, ["user_id", "day"]).withColumn(
-        "session", F.col("offset") + F.col("day_session")
+    return flagged.join(offsets, ["user_id", "day"]).select(
+        "user_id", (F.col("offset") + F.col("day_session")).alias("session"), "song_id", "played_at", "event_id"
     )
-    return numbered.groupBy("user_id", "session", "song_id").agg(
+
+
+def session_songs(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per user, session number and song (NULL included): first and last play, number of plays.
+
+    Sessions are those of :func:`session_events`; ``place`` orders a session's
+    songs by their first plays.
+    """
+    return session_events(events, gap_minutes).groupBy("user_id", "session", "song_id").agg(
         F.min("played_at").alias("first"),
         F.max("played_at").alias("last"),
         F.count(F.lit(1)).alias("n"),

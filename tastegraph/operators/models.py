@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegraph.functions.exact import at_least_share, greater_than_share
+from tastegraph.functions.exact import at_least_share, exact_ratio, greater_than_share
 from tastegraph.functions.ranking import top_k
 from tastegraph.operators.counts import total_users
 from tastegraph.operators.pairs import (
@@ -80,12 +80,17 @@ def nb_scores_from_pairs(
     )
 
 
-def nb_top_k(scores: DataFrame, k: int = 10) -> DataFrame:
-    """Per driver, the ``k`` highest ``adjust_p``; NULL scores rank last."""
-    ranked = top_k(
-        scores, ["driver_id"], [F.desc_nulls_last("adjust_p"), F.desc("co_count"), F.asc("also_id")], k
-    )
-    return ranked.select(*NB_COLUMNS)
+def nb_top_k(scores: DataFrame, k: int = 10, exact_ties: bool = False) -> DataFrame:
+    """Per driver, the ``k`` highest ``adjust_p``; NULL scores rank last.
+
+    Ties go to the higher ``co_count``.  With ``exact_ties``, scores are
+    compared as the fractions they are, and equal ones rank by ``also_id``.
+    """
+    order = [F.desc_nulls_last("adjust_p"), F.desc("co_count"), F.asc("also_id")]
+    if exact_ties:
+        rest = F.col("n_listeners").cast("decimal(12,0)") * (F.col("n_users") - F.col("co_count")).cast("decimal(12,0)")
+        order = [F.desc_nulls_last(exact_ratio("co_count", rest)), F.asc("also_id")]
+    return top_k(scores, ["driver_id"], order, k).select(*NB_COLUMNS)
 
 
 def cf_top_k_thresholded(scores: DataFrame, k: int = 10) -> DataFrame:
@@ -210,12 +215,14 @@ def nb_directed(pairs: DataFrame) -> DataFrame:
     )
 
 
-def models_from_pairs(pairs: DataFrame, taste: DataFrame, k: int = 10, factor: float = 0.1) -> dict:
+def models_from_pairs(
+    pairs: DataFrame, taste: DataFrame, k: int = 10, factor: float = 0.1, exact_ties: bool = False
+) -> dict:
     """The CF, NB and AR top-k lists from one unordered pair table with song stats."""
     directed = nb_directed(pairs)
     return {
         "cf": cf_top_k(directed.where(F.col("co_count") >= 1), k),
-        "nb": nb_top_k(nb_scores_from_pairs(directed, taste, factor), k),
+        "nb": nb_top_k(nb_scores_from_pairs(directed, taste, factor), k, exact_ties),
         "ar": ar_top_k(rules_from_pairs(pairs, basket_count(taste)), k),
     }
 
@@ -286,6 +293,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY driver_id
         ORDER BY adjust_p DESC NULLS LAST, co_count DESC, also_id) AS rank FROM s)
 SELECT driver_id, also_id, co_count, adjust_p, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
 """
+NB_TOP10_EXACT_TIES_SQL = """
+WITH s AS (""" + NB_SCORES_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY
+        (co_count::HUGEINT * 10::HUGEINT ** 25)::HUGEINT // NULLIF(n_listeners * (n_users - co_count), 0) DESC NULLS LAST, also_id) AS rank FROM s)
+SELECT driver_id, also_id, co_count, adjust_p, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""
 CF_TOP10_THRESHOLDED_SQL = """
 WITH s AS (""" + NB_SCORES_SQL + """),
 r AS (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY co_count DESC, also_id) AS rank FROM s)

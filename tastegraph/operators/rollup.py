@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.functions.text import without_outer_space
 from tastegraph.operators.catalog import catalog_song_entries
 from tastegraph.operators.events import UNIQUE_EVENTS_SQL, dedup_events, play_day
 from tastegraph.sources.stage import StageStore
@@ -30,7 +31,7 @@ def plays_rollup(events: DataFrame, songs: DataFrame, store: StageStore) -> Data
     listener until it is counted; the events themselves are read once, for the
     finest one, and each coarser grouping only merges rows of a finer one.
     """
-    client = F.lower(F.regexp_replace("client", r"(?U)^\s+|\s+$", ""))
+    client = F.lower(without_outer_space("client"))
     plays = dedup_events(events).groupBy(play_day().alias("day"), client.alias("client"), "song_id", "user_id").agg(F.count(F.lit(1)).alias("plays"))
     named = plays.join(catalog_song_entries(songs).select("song_id", "artist_id"), "song_id", "left")
     merged = lambda rows, by: rows.groupBy(*by, "user_id").agg(F.sum("plays").alias("plays"))

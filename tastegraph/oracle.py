@@ -24,6 +24,7 @@ from tastegraph.operators import (
     sketches,
     split,
 )
+from tastegraph.plans import erasure, evaluation, next_songs, playlists, refresh
 from tastegraph.sources import changes, lines, text_files
 
 ORACLE_SQL: dict[str, str] = {
@@ -73,6 +74,12 @@ ORACLE_SQL: dict[str, str] = {
     "concurrent_listeners": concurrency.CONCURRENT_LISTENERS_SQL,
     "plays_rollup": rollup.PLAYS_ROLLUP_SQL,
     "taste_change_feed": changes.TASTE_CHANGE_FEED_SQL,
+    "nightly_refresh": refresh.NIGHTLY_REFRESH_SQL,
+    "model_drift_report": refresh.MODEL_DRIFT_REPORT_SQL,
+    "time_ordered_evaluation": evaluation.TIME_ORDERED_EVALUATION_SQL,
+    "next_song_evaluation": next_songs.NEXT_SONG_EVALUATION_SQL,
+    "listener_playlists": playlists.LISTENER_PLAYLISTS_SQL,
+    "listener_erasure": erasure.LISTENER_ERASURE_SQL,
     "multi_song_rules": patterns.MULTI_SONG_RULES_SQL,
     "listening_sequences": patterns.LISTENING_SEQUENCES_SQL,
     "scan_taste_tsv": lines.SCAN_TASTE_TSV_SQL,

@@ -9,16 +9,18 @@ flags follow from stored tables.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.exact import greater_than_share
 from tastegraph.operators import evaluate as ev
 from tastegraph.operators import models, pairs, split
+from tastegraph.operators.events import UNIQUE_EVENTS_SQL, dedup_events
 from tastegraph.sources.stage import StageStore
-from tastegraph.sources.text_files import write_csv
+from tastegraph.sources.text_files import export_evaluation
 
 MODEL_SCORES = {
     "cf": ["co_count"],
@@ -90,11 +92,13 @@ def evaluate_to_file(
 ) -> DataFrame:
     """:func:`evaluate_written`, its rows stored and also exported as one headerless CSV file, overwriting."""
     flagged = store.save(evaluate_written(name, held_out, store, model=model), f"{name}_evaluation")
-    write_csv(flagged, export_dir, mode="overwrite", single_file=True)
+    store.save(export_evaluation(flagged, export_dir, single_file=True), f"{name}_evaluation_left_out")
     return flagged
 
 
-def shared_models(held_out: HeldOutSplit, store: StageStore, if_exists: str = "error", k: int = 10) -> dict:
+def shared_models(
+    held_out: HeldOutSplit, store: StageStore, if_exists: str = "error", k: int = 10, exact_ties: bool = False
+) -> dict:
     """All three models from one written pair table of the training rows.
 
     The quadratic pair count runs once instead of once per model.
@@ -102,7 +106,7 @@ def shared_models(held_out: HeldOutSplit, store: StageStore, if_exists: str = "e
     pair_table = store.save(
         pairs.unordered_pairs(held_out.training, with_song_stats=True), "training_pairs", if_exists
     )
-    return models.models_from_pairs(pair_table, held_out.training, k)
+    return models.models_from_pairs(pair_table, held_out.training, k, exact_ties=exact_ties)
 
 
 def evaluate_popularity_written(
@@ -128,6 +132,41 @@ def compare_written(
     return ev.compare_models(evaluations, held_out.targets, k)
 
 
+def time_ordered_split(events: DataFrame, panel: DataFrame, store: StageStore) -> HeldOutSplit:
+    """Halve the panel users' histories by time: the songs played first are seeds, the later ones targets.
+
+    Each song counts from its first play; the training rows are those of all
+    other users, one per (user, song).
+    """
+    known = dedup_events(events).where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+    history = store.save(known.groupBy("user_id", "song_id").agg(F.min("played_at").alias("first_played")), "first_plays")
+    tested = panel.select("user_id").distinct()
+    own = Window.partitionBy("user_id")
+    numbered = history.join(tested, "user_id", "left_semi").select(
+        "user_id",
+        "song_id",
+        F.count(F.lit(1)).over(own).alias("n_items"),
+        F.row_number().over(own.orderBy("first_played", "song_id")).alias("rank"),
+    )
+    training = history.join(tested, "user_id", "left_anti").select("user_id", "song_id", F.lit(1).alias("play_count"))
+    return HeldOutSplit(
+        store.save(split.seed_half(numbered), "seeds"),
+        store.save(split.target_half(numbered), "targets"),
+        store.save(training, "training"),
+    )
+
+
+def time_ordered_evaluation(events: DataFrame, panel: DataFrame, store: StageStore, k: int = 10) -> DataFrame:
+    """Hit metrics of all three models when they have to predict what test users took up later."""
+    held_out = time_ordered_split(events, panel, store)
+    out = None
+    for name, built in shared_models(held_out, store, k=k, exact_ties=True).items():
+        flagged = store.save(evaluate_written(name, held_out, store, k=k, model=built), f"{name}_evaluation")
+        metrics = ev.hit_metrics(flagged, held_out.targets, name, k)
+        out = metrics if out is None else out.unionByName(metrics)
+    return out
+
+
 def nb_factor_sweep(
     held_out: HeldOutSplit,
     store: StageStore,
@@ -182,7 +221,7 @@ def holdout_evaluation(
         flagged = store.save(
             evaluate_written(name, held_out, store, keep, k, built[name]), f"{name}_evaluation", keep
         )
-        write_csv(flagged, f"{export_dir}/{name}", mode="overwrite")
+        store.save(export_evaluation(flagged, f"{export_dir}/{name}"), f"{name}_evaluation_left_out", keep)
         metrics.append(ev.hit_metrics(flagged, held_out.targets, name, k))
         parts.append(
             flagged.select(
@@ -203,3 +242,32 @@ def holdout_evaluation(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# SQL statement of the time-ordered evaluation, over ``play_events`` and ``test_panel``.
+def _time_ordered_sql() -> str:
+    lists = {"cf": models.CF_TOP10_SQL, "nb": models.NB_TOP10_EXACT_TIES_SQL, "ar": models.AR_TOP10_MINED_SQL}
+    parts = [
+        f"SELECT '{name}' AS model, driver_id, also_id, rank FROM (" + re.sub(r"\btaste\b", "training", sql) + ")"
+        for name, sql in lists.items()
+    ]
+    return """
+WITH h AS MATERIALIZED (SELECT user_id, song_id, min(played_at) AS first FROM (""" + UNIQUE_EVENTS_SQL + """)
+      WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY 1, 2),
+training AS MATERIALIZED (SELECT user_id, song_id, 1 AS play_count FROM h WHERE user_id NOT IN (SELECT user_id FROM test_panel)),
+n AS MATERIALIZED (SELECT user_id, song_id, count(*) OVER (PARTITION BY user_id) AS n,
+       row_number() OVER (PARTITION BY user_id ORDER BY first, song_id) AS place
+      FROM h WHERE user_id IN (SELECT user_id FROM test_panel)),
+m AS MATERIALIZED (""" + " UNION ALL ".join(parts) + """),
+e AS (SELECT m.model, m.rank, s.user_id, m.also_id, t.song_id IS NOT NULL AS hit FROM n s JOIN m ON m.driver_id = s.song_id
+      LEFT JOIN n t ON t.user_id = s.user_id AND t.song_id = m.also_id AND t.place * 2 > t.n WHERE s.place * 2 <= s.n)
+SELECT model, CAST(cutoff AS INTEGER) AS cutoff, count(e.rank) AS predictions, count(*) FILTER (hit) AS hits,
+       count(*) FILTER (hit) / NULLIF(count(e.rank), 0) AS precision,
+       count(DISTINCT (user_id, also_id)) FILTER (hit) / NULLIF((SELECT count(*) FROM n WHERE place * 2 > n), 0) AS recall,
+       count(DISTINCT user_id) FILTER (hit) / NULLIF((SELECT count(DISTINCT user_id) FROM n), 0) AS user_hit_rate
+FROM (VALUES ('cf'), ('nb'), ('ar')) k(model) CROSS JOIN range(1, 11) c(cutoff)
+LEFT JOIN e USING (model) WHERE e.rank IS NULL OR e.rank <= cutoff GROUP BY 1, 2
+"""
+
+
+TIME_ORDERED_EVALUATION_SQL = _time_ordered_sql()

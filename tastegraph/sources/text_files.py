@@ -95,6 +95,14 @@ def export_rules(rules: DataFrame, path: str, mode: str = "error") -> DataFrame:
     return left_out
 
 
+def export_evaluation(rows: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> DataFrame:
+    """Write flagged recommendations as CSV; return the rows left out because one of their ids is unsafe."""
+    ids = [c for c in ("user_id", "item_id", "also_id", "song_id") if c in rows.columns]
+    good, left_out = split_exportable(rows, ids)
+    write_csv(good, path, mode, single_file)
+    return left_out
+
+
 def read_evaluation_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read exported evaluation rows back with the schema they were written with."""
     return spark.read.schema(schema).options(**_CSV_READ).csv(path)

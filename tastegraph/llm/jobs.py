@@ -22,10 +22,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, their number, and whether decoding them restores the text."""
-    vocabulary = pieces.read_vocabulary()
-    encoded = pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    restored = pieces.decode(encoded, vocabulary).withColumn("restored", F.col("decoded").eqNullSafe(F.col("text")))
-    return restored.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "restored", "piece_ids")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode_checked(docs, pieces.read_vocabulary())
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "restored", "piece_ids")
 
 
 def is_held_out(doc_id: Column) -> Column:

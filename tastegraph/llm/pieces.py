@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-#: Parts that a worker remembers between batches, the longest that are searched side by side, and characters at once.
-REMEMBERED, LONG_PART, CHARS_AT_ONCE = 400_000, 32, 2_000_000
+#: The longest parts that are searched side by side, and characters at once.
+LONG_PART, CHARS_AT_ONCE = 32, 500_000
+#: Bytes of segmented parts that a worker remembers between portions, and what a part takes besides its characters.
+REMEMBERED_BYTES, PART_BYTES = 32 << 20, 250
 
 
 class DoubleArray:
@@ -74,7 +76,7 @@ class DoubleArray:
                 check[at + code], free[at + code] = slot, False
                 pending.append((at + code, children[code]))
             used = max(used, at + codes[-1] + 1)
-        self.base, self.check, self.value = (array[:used].tolist() for array in (base, check, value))
+        self.base, self.check, self.value = (array("i", slots[:used].tobytes()) for slots in (base, check, value))
 
 
 class Vocabulary:
@@ -101,13 +103,14 @@ class Vocabulary:
         # around a line break.  The parts are segmented one by one, and repeated ones only once.
         across = any(re.search(r"[^ ] |\n.|.\n", text, re.DOTALL) for text in texts)
         self.parts = re.compile(r".+" if across else r" *[^ \n]+| +|\n", re.DOTALL)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, array] = {}
+        self.known_bytes = 0
         self._tables: tuple[np.ndarray, ...] | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "_tables": None}
+        return self.__dict__ | {"known": {}, "known_bytes": 0, "_tables": None}
 
-    def segment(self, text: str) -> tuple[int, ...]:
+    def segment(self, text: str) -> array:
         """Ids of the best segmentation of ``text``; of equal ones, the one whose pieces start earliest."""
         codes, base, check, value = self.trie.codes, self.trie.base, self.trie.check, self.trie.value
         scores, slots, end = self.scores, len(self.trie.check), len(text)
@@ -135,7 +138,7 @@ class Vocabulary:
             else:
                 found += [self.byte_ids[b] for b in reversed(text[start:end].encode())]
             end = start
-        return tuple(reversed(found))
+        return array("i", reversed(found))
 
     def _segment_all(self, parts: list[str]) -> None:
         """Remember the segmentations of ``parts``, all of one length, searched side by side."""
@@ -175,7 +178,7 @@ class Vocabulary:
             at = np.where(at > 0, back[at, every], 0)
         ids = np.array(steps[::-1]).T.tolist()
         for part, found, whole in zip(parts, ids, covered.tolist(), strict=True):
-            self.known[part] = tuple(i for i in found if i >= 0) if whole else self.segment(part)
+            self.known[part] = array("i", (i for i in found if i >= 0)) if whole else self.segment(part)
 
     def _arrays(self) -> tuple[np.ndarray, ...]:
         if self._tables is None:
@@ -197,9 +200,11 @@ class Vocabulary:
                 self._segment_all(parts)
             else:
                 self.known.update((part, self.segment(part)) for part in parts)
-        ids = [array("i", chain.from_iterable(map(self.known.__getitem__, parts))) for parts in split]
-        if len(self.known) > REMEMBERED:
+        self.known_bytes += sum(len(parts) * (PART_BYTES + 5 * length) for length, parts in by_length.items())
+        ids = [array("i", b"".join(map(self.known.__getitem__, parts))) for parts in split]
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         return ids
 
 
@@ -235,8 +240,27 @@ def _portions(texts: pa.Array) -> Iterator[list[str]]:
     yield some
 
 
+def _ids(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Lists of piece ids of all texts; null for null."""
+    lists = [ids for some in _portions(texts) for ids in vocabulary.encode(some)]
+    offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in lists])]).astype("int32")
+    flat = np.concatenate([np.frombuffer(ids, "int32") for ids in lists] or [np.zeros(0, "int32")])
+    return pa.ListArray.from_arrays(offsets, flat, mask=pa.compute.is_null(texts))
+
+
+def _texts(lists: pa.Array, spelled: pa.Array) -> Iterator[str | None]:
+    """The text of every list of piece ids, each piece being spelled as ``spelled`` says; null for null."""
+    for start in range(0, len(lists), 256):
+        some = lists[start : start + 256]
+        lengths = pa.compute.list_value_length(some).fill_null(0).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("int32")
+        joined = pa.compute.binary_join(pa.ListArray.from_arrays(offsets, spelled.take(some.flatten())), b"")
+        for line, known in zip(joined, some.is_valid(), strict=True):
+            yield line.as_py().decode("utf-8", "replace")[1:] if known.as_py() else None
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """``docs`` with the piece ids of column ``text`` in a new column ``ids``.
+    """``docs`` with the piece ids of column ``text`` in a column ``ids``, which replaces one of that name.
 
     Whole texts are encoded, row by row; a null text gives null, an empty one
     an empty list.
@@ -245,27 +269,41 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        encoded = (ids for some in _portions(texts) for ids in shared.value.encode(some))
-        lists = list(encoded)
-        offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in lists])]).astype("int32")
-        flat = np.concatenate([np.frombuffer(ids, "int32") for ids in lists] or [np.zeros(0, "int32")])
-        return pa.ListArray.from_arrays(offsets, flat, mask=pa.compute.is_null(texts))
+        return _ids(texts, shared.value)
 
     # Marked so that a later use of the ids, such as decoding them, does not encode the texts once more.
     return docs.withColumn(ids, to_ids.asNondeterministic()(text))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
-    """``encoded`` with the text of the piece ids in column ``ids`` in a new column ``text``; null stays null."""
+    """``encoded`` with the text of the piece ids in column ``ids`` in a column ``text``; null stays null.
+
+    A column of the name ``text`` is replaced.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes)
 
     @F.arrow_udf("string")
     def to_text(lists: pa.Array) -> pa.Array:
-        spelled = pa.array(shared.value, pa.binary()).take(lists.flatten())
-        lengths = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("int32")
-        joined = pa.compute.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
-        texts = (line.as_py().decode("utf-8", "replace")[1:] for line in joined)
-        return pa.array((t if known.as_py() else None for t, known in zip(texts, lists.is_valid(), strict=True)), pa.string())
+        return pa.array(_texts(lists, pa.array(shared.value, pa.binary())), pa.string())
 
     return encoded.withColumn(text, to_text(ids))
+
+
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``docs`` with the columns ``piece_ids`` and ``restored``: whether decoding them gives the very same text.
+
+    Both ways run in one step, so a task needs a single Python process and
+    neither texts nor ids travel twice.  A null text has null ids and counts
+    as restored.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<piece_ids:array<int>,restored:boolean>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, shared.value)
+        decoded = _texts(ids, pa.array(shared.value.bytes, pa.binary()))
+        same = [text.as_py() == back for text, back in zip(texts, decoded, strict=True)]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["piece_ids", "restored"])
+
+    checked = docs.withColumn("_checked", both(text))
+    return checked.withColumns({name: F.col("_checked")[name] for name in ("piece_ids", "restored")}).drop("_checked")

@@ -78,6 +78,9 @@ def test_any_text_survives_encoding(spark):
     rows = pieces.decode(pieces.encode(docs, words), words).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == texts
     assert rows[1].piece_ids == [] and rows[2].piece_ids is None
+    checked = pieces.encode_checked(docs, words).orderBy("doc_id").collect()
+    assert all(r.restored for r in checked) and [r.piece_ids for r in checked] == [r.piece_ids for r in rows]
+    assert pieces.encode_checked(docs.limit(0), words).count() == 0
     assert all(words.segment(part) == ids for part, ids in list(words.known.items())[:500])
 
 

@@ -1,23 +1,26 @@
-"""Main text of web pages, by a container path that the pages of a host agree on.
-
-Every page is searched for the innermost container that still holds all of
-its running text.  The path to it, tags and classes with numbers taken
-out, is the page's vote; the host's most voted path is then used to extract
-the text of all its pages.  One odd page no longer misleads the extraction,
-and a page that has much of its text elsewhere falls back to its own container.
+"""Main text of web pages, by container paths that the pages of a host agree on.
+
+Every page scores its containers: how much text each holds, how much of that
+is links, and what share of the page it makes up.  Paths to containers, tags
+and classes with numbers taken out, are put to the vote of the host's pages.
+A path loses where most pages repeat the same small text in it, as banners and
+notices do, or little but links.  The text is then extracted again from all
+paths that won, so nothing else is left out.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
-from tastegraph.functions.ranking import top_k
 from tastegraph.llm.stages import written
 
 #: Elements whose content is never running text.
@@ -45,12 +48,19 @@ LAYOUT = re.compile(r"(?:^|[^a-z])(?:with|without|has|no|not)[^a-z]")
 BESIDE = re.compile(r"(?:^|[^a-z])(?:comments?|commentlist|disqus|replies|respond|related|recommend(?:ed|ations)?|sidebar|widget)(?:$|[^a-z])")
 ARTICLE = re.compile(r">(?:article|main)(?:[.>]|$)")
 HEADING = re.compile(r">h[1-6](?:\.[^>]*)?$")
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+#: Elements that hold text inside a container.
+HOLDER = re.compile(r"(?:>(?:p|h[1-6]|ul|ol|li|dl|dt|dd|table|thead|tbody|tfoot|tr|td|th|pre|blockquote|figure|figcaption)(?:\.[^>]*)?)+$")
+TOKEN = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+ATTRIBUTES = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
 RAW = re.compile(r"(?i)script|style|textarea|title|noscript|template")
 NAMED = re.compile(r"(?i)(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 ROOT = ""
 #: How an element is treated: read, skipped unless it turns out to wrap the article, or always skipped.
 READ, DOUBTFUL, NEVER = range(3)
+#: Pages that have to repeat a text before it counts as a surrounding, and the share of a page that no surrounding reaches.
+REPEATED_PAGES, MAIN_SHARE = 3, 0.5
+#: Hosts whose lost paths are sent to every task; with more of them, the pages are joined by host and salt.
+BROADCAST_HOSTS, SALTS = 20_000, 64
 
 
 def _element(tag: str, attributes: str) -> tuple[str, int]:
@@ -108,16 +118,26 @@ def _pieces(html: str) -> list[tuple[str, str, bool]]:
     stack: list[tuple[str, str, bool, int]] = [("", ROOT, False, 0)]
     found: list[tuple[str, str, bool, int]] = []
     doubtful = [(0, False)]
-    at, links = 0, 0
+    at, links, quoted = 0, 0, True
     while True:
-        token = TOKEN.search(html, at)
+        token, end, attributes = TOKEN.search(html, at), 0, ""
+        if token and token[2]:
+            inside = ATTRIBUTES.match(html, token.end()) if quoted else None
+            quoted = inside is not None  # after a quote that never ends, quotes mean nothing for the rest of the page
+            end = inside.end() if inside else html.find(">", token.end()) + 1
+            attributes = html[token.end() : end - 1]
+            token = token if end else None
+        elif token:
+            closing = "-->" if token[0] == "<!--" else ">"
+            end = html.find(closing, token.end()) + len(closing)
+            end = end if end >= len(closing) else len(html)
         _, path, skipped, number = stack[-1]
         text = html[at : token.start() if token else len(html)]
         if text and not skipped:
             found.append((path, unescape(text), links > 0 and not HEADING.search(path), number))
         if not token:
             return _without_surroundings(found, doubtful)
-        at = token.end()
+        at = end
         if not token[2]:
             continue
         tag = token[2].lower()
@@ -141,7 +161,7 @@ def _pieces(html: str) -> list[tuple[str, str, bool]]:
             continue
         if tag in SELF_CLOSING and stack[-1][0] in SELF_CLOSING[tag]:
             stack.pop()
-        key = (tag, token[3])
+        key = (tag, attributes)
         if key not in steps:
             steps[key] = _element(*key)
         step, treated = steps[key]
@@ -152,46 +172,48 @@ def _pieces(html: str) -> list[tuple[str, str, bool]]:
         stack.append((tag, f"{path}>{step}", skipped or treated == NEVER, number))
 
 
-def best_container(pieces: list[tuple[str, str, bool]]) -> str:
-    """Path of the innermost container that holds all text outside links."""
-    sizes: dict[str, int] = {}
-    for path, text, linked in pieces:
-        sizes[path] = sizes.get(path, 0) + (0 if linked else len(text.strip()))
-    totals: dict[str, int] = {}
-    for path, size in sizes.items():
-        while path:
-            totals[path] = totals.get(path, 0) + size
-            path = path.rpartition(">")[0]
-    every = sum(sizes.values())
-    # Paragraphs and headings hold text; what holds them is the container.
-    holders = [p for p, n in totals.items() if n == every and n and not re.search(r">(?:p|h[1-6]|li|td|pre|blockquote)(?:\.[^>]*)?$", p)]
-    return max(holders, key=lambda p: (p.count(">"), p), default=ROOT)
+def _container(path: str) -> str:
+    return HOLDER.sub("", path)
 
 
-def extract(html: str, path: str | None, share: float = 0.85) -> str:
-    """The page's running text inside ``path``, or inside its own best container if ``path`` has less than ``share`` of it."""
-    pieces = _pieces(html)
+def scores(html: str) -> list[dict]:
+    """The page's containers: ``path``, size and ``linked`` size of the text, its ``share`` of the page, and digests of it and of the page's longest text."""
+    texts: dict[str, list[str]] = {}
+    linked: dict[str, int] = {}
+    for path, text, in_link in _pieces(html):
+        path = _container(path)
+        texts.setdefault(path, []).append(text)
+        linked[path] = linked.get(path, 0) + (len("".join(text.split())) if in_link else 0)
+    joined = {path: " ".join("".join(some).split()) for path, some in texts.items()}
+    total = sum(map(len, joined.values()))
+    digest = lambda text: xxhash.xxh64_intdigest(text) >> 1
+    page = digest(max(joined.values(), key=len, default=""))
+    return [
+        {"path": path, "size": len(text), "linked": linked[path], "share": len(text) / total, "text": digest(text), "page": page}
+        for path, text in joined.items()
+        if text
+    ]
 
-    def inside(container: str) -> list[tuple[str, str, bool]]:
-        return [piece for piece in pieces if piece[0] == container or piece[0].startswith(container + ">")]
 
-    def size(some: list[tuple[str, str, bool]]) -> int:
-        return sum(len(text.strip()) for _, text, linked in some if not linked)
+def extract(html: str, lost: Collection[str] | None = None) -> str:
+    """The page's running text outside the containers whose paths ``lost`` the vote of its host."""
+    kept = (text for path, text, _ in _pieces(html) if not lost or _container(path) not in lost)
+    return " ".join("".join(kept).split())
 
-    chosen = inside(path) if path is not None else []
-    if not size(chosen) or size(chosen) < share * size(pieces):
-        chosen = inside(best_container(pieces))
-    return " ".join("".join(text for _, text, _ in chosen).split())
 
+SCORES = pa.list_(
+    pa.struct({"path": pa.string(), "size": pa.int64(), "linked": pa.int64(), "share": pa.float64(), "text": pa.int64(), "page": pa.int64()})
+)
 
-@F.arrow_udf(StringType())
-def _votes(pages: pa.Array) -> pa.Array:
-    return pa.array((best_container(_pieces(page.as_py() or "")) for page in pages), pa.string())
+
+@F.arrow_udf(from_arrow_type(SCORES))
+def _scores(pages: pa.Array) -> pa.Array:
+    return pa.array((scores(page.as_py() or "") for page in pages), SCORES)
 
 
 @F.arrow_udf(StringType())
-def _texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
-    return pa.array((extract(page.as_py() or "", path.as_py()) for page, path in zip(pages, paths, strict=True)), pa.string())
+def _texts(pages: pa.Array, lost: pa.Array) -> pa.Array:
+    return pa.array((extract(page.as_py() or "", paths.as_py()) for page, paths in zip(pages, lost, strict=True)), pa.string())
 
 
 def host(url: Column) -> Column:
@@ -200,11 +222,20 @@ def host(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """``host, path``: the container path that most pages of each host vote for, ties to the longer path."""
-    votes = pages.select(host(F.col("url")).alias("host"), _votes("html").alias("path")).where(F.col("path") != ROOT)
-    counted = votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
-    order = [F.desc("votes"), F.desc(F.length("path")), F.asc("path")]
-    return top_k(counted, ["host"], order, 1).select("host", "path")
+    """``host, path, won``: every container path with text, but for the page itself, and whether the host's pages take it for main text.
+
+    Pages with the same longest text are copies and have one vote.  Votes are counted per text first, so a
+    large host is never gathered in one task.
+    """
+    votes = pages.select(host(F.col("url")).alias("host"), F.inline(_scores("html"))).where(F.col("path") != ROOT)
+    sums = [F.sum(c).alias(c) for c in ("size", "linked", "share", "n")]
+    once = votes.groupBy("host", "path", "text", "page").agg(*[F.max(c).alias(c) for c in ("size", "linked", "share")])
+    texts = once.withColumn("n", F.lit(1)).groupBy("host", "path", "text").agg(*sums)
+    paths = texts.groupBy("host", "path").agg(F.max("n").alias("same"), *sums)
+    repeated = (F.col("same") >= REPEATED_PAGES) & (2 * F.col("same") > F.col("n"))
+    beside = F.col("share") < MAIN_SHARE * F.col("n")
+    lost = beside & (repeated | (5 * F.col("linked") > 4 * F.col("size"))) & ~F.col("path").rlike(ARTICLE.pattern)
+    return paths.select("host", "path", (~lost).alias("won"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -214,6 +245,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
     blocks follow in page order.  Null and empty pages, and pages without
     running text, give an empty text; repeated rows are extracted one by one.
     """
-    winners = written(host_paths(pages), "web-paths")
-    placed = pages.select("page_id", "url", "html", host(F.col("url")).alias("host")).join(winners, "host", "left")
-    return placed.select("page_id", "url", _texts("html", "path").alias("text"))
+    lost = host_paths(pages).where("not won").groupBy("host").agg(F.collect_list("path").alias("lost"))
+    lost = written(lost, "web-paths")
+    placed = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
+    if lost.count() <= BROADCAST_HOSTS:
+        placed = placed.join(F.broadcast(lost), "host", "left")
+    else:
+        lost = lost.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        placed = placed.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(lost, ["host", "salt"], "left")
+    return placed.select("page_id", "url", _texts("html", "lost").alias("text"))

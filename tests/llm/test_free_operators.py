@@ -147,7 +147,7 @@ def test_pages_give_their_article(spark):
     found = {r.page_id: r.text for r in webtext.main_texts(pages).collect()}
     assert found[0] == found[3] == f"Head & line One bold word {text}Two lines Item"
     assert (found[8], found[9], found[10], found[11]) == ("just this", "", "", "no tags < here")
-    assert [r.path for r in webtext.host_paths(pages).where("host = 'h.org'").collect()] == [">html>body>div.main>div.p#.post"]
+    assert [r.path for r in webtext.host_paths(pages).where("host = 'h.org' and won").collect()] == [">html>body>div.main>div.p#.post"]
 
 
 def test_headings_leads_and_other_templates_keep_their_text():
@@ -157,7 +157,7 @@ def test_headings_leads_and_other_templates_keep_their_text():
     listed = "<article><h1>Head</h1><p>Lead</p><ul>" + "<li>one more item" * 40 + "</ul></article>"
     assert webtext.extract(listed, None).startswith("Head Lead one more item")
     other = f"<body><div class=box>Short box</div><section>{body}</section></body>"
-    assert "long text" in webtext.extract(other, ">body>div.box")
+    assert webtext.extract(other, [">body>div.box"]) == ("long text " * 30).strip()
 
 
 def test_wrappers_named_after_their_surroundings_keep_the_article():

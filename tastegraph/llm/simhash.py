@@ -89,10 +89,17 @@ def _variants(fps: DataFrame, value: Column, masks: list[int]) -> DataFrame:
 
 
 def _whole_ball_links(fps: DataFrame, max_bits: int) -> DataFrame:
-    """Links among ``fps`` by whole-fingerprint balls: each to the smallest one of every bucket it is in."""
+    """Links among ``fps`` by whole-fingerprint balls: each to one fingerprint of every bucket it is in.
+
+    For an odd distance, only one of a close pair reaches their meeting point
+    within the smaller half of it.  The bucket's smallest such fingerprint is
+    close to all others there, so every link is within ``max_bits``.
+    """
+    near = F.bit_count(F.col("variant").bitwiseXOR(F.col("fp"))) <= max_bits // 2
     cast = _variants(fps, F.col("fp"), ball(64, (max_bits + 1) // 2))
-    first = cast.groupBy("variant").agg(F.min("fp").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return cast.join(first.select("variant", "first"), "variant").select(F.col("first").alias("src"), F.col("fp").alias("dst"))
+    first = cast.groupBy("variant").agg(F.min(F.when(near, F.col("fp"))).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.where((F.col("n") > 1) & F.col("first").isNotNull()).select("variant", "first")
+    return cast.join(first, "variant").select(F.col("first").alias("src"), F.col("fp").alias("dst")).where("src != dst")
 
 
 def _half(fp: Column, high: bool) -> Column:
@@ -118,7 +125,7 @@ def links(fps: DataFrame, max_bits: int = 4, crowd: int = 4096) -> DataFrame:
     if max_bits > 5:
         raise ValueError("max_bits must be at most 5")
     masks = ball(32, 1)
-    src, dst, sides = F.col("src"), F.col("dst"), []
+    sides = []
     for high in (True, False):
         cast = _variants(fps, _half(F.col("fp"), high), masks)
         sides.append(cast.withColumn("high", F.lit(high)))
@@ -144,8 +151,7 @@ def links(fps: DataFrame, max_bits: int = 4, crowd: int = 4096) -> DataFrame:
     crowded = met.where(F.col("n") > crowd).select("fp").distinct()
     if crowded.isEmpty():
         return pairs
-    wide = _whole_ball_links(crowded, max_bits).where((src != dst) & (F.bit_count(src.bitwiseXOR(dst)) <= max_bits))
-    return pairs.union(wide).distinct()
+    return pairs.union(_whole_ball_links(crowded, max_bits)).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_size: int = 4, max_bits: int = 4) -> DataFrame:

@@ -181,3 +181,29 @@ def test_crowded_buckets_give_the_same_groups(spark):
 
     compared, whole = (component_roots(simhash.links(fps, 4, crowd)).collect() for crowd in (4096, 2))
     assert sorted(compared) == sorted(whole)
+
+
+@pytest.mark.parametrize("max_bits", [1, 2, 3, 4, 5])
+def test_links_join_exactly_what_is_close(spark, max_bits):
+    from tastegraph.operators.graph import component_roots
+
+    draw = random.Random(max_bits)
+    flip = lambda fp, n: fp ^ sum(1 << b for b in draw.sample(range(63), n))
+    prints = {draw.getrandbits(63) for _ in range(8)}
+    for _ in range(50):
+        prints.add(flip(draw.choice(sorted(prints)), draw.randint(1, 6)))
+    parent = {fp: fp for fp in prints}
+
+    def root(fp):
+        return fp if parent[fp] == fp else root(parent[fp])
+
+    for a in prints:
+        for b in prints:
+            if (a ^ b).bit_count() <= max_bits:
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+    expected = {(fp, root(fp)) for fp in prints}
+    fps = spark.createDataFrame([(fp,) for fp in prints], "fp long")
+    for crowd in (4096, 1):
+        found = {r.node: r.component for r in component_roots(simhash.links(fps, max_bits, crowd)).collect()}
+        assert {(fp, found.get(fp, fp)) for fp in prints} == expected

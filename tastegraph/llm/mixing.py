@@ -20,6 +20,8 @@ from tastegraph.llm.stages import written
 
 #: Key ranges per unit of the keys' natural logarithm; one holds under 0.3% of a source.
 RANGES_PER_UNIT = 128
+#: What a quality of zero, less or none counts as, so that such documents come last but can still fill a target.
+LEAST_QUALITY = 0.001
 
 
 def word_count(text: Column) -> Column:
@@ -71,10 +73,16 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
     )
 
 
+def _weighted(docs: DataFrame, quality: Column | None, *others: Column) -> DataFrame:
+    """``doc_id, source, text`` and a positive ``quality`` of each document, besides ``others``."""
+    given = letter_share(F.col("text")) if quality is None else F.greatest(F.coalesce(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(LEAST_QUALITY))
+    return docs.select("doc_id", "source", "text", given.alias("quality"), *others)
+
+
 def _drawn(docs: DataFrame, seed: int) -> DataFrame:
     """``docs`` with each document's ``size`` in words, its exponential ``key``, and the key's ``range``."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11)
-    key = -F.log((bits + 0.5) / float(1 << 53)) / letter_share(F.col("text"))
+    name = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    key = -F.log((F.shiftrightunsigned(name, 11) + 0.5) / float(1 << 53)) / F.col("quality")
     sized = docs.withColumns({"size": word_count(F.col("text")), "key": key})
     return sized.withColumn("range", F.floor(F.log("key") * RANGES_PER_UNIT))
 
@@ -142,20 +150,24 @@ def _taken(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.drop(F.col("p.source")).withColumn("copies", copies.cast("long"))
 
 
-def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 7) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 7, quality: Column | None = None
+) -> DataFrame:
     """How often each document enters a mix whose sources reach their target sizes.
 
     ``docs`` has ``doc_id, text, source``; ``weights`` has ``source, weight``
-    (default: :func:`cyclic_weights`).  Returns one row per input row:
+    (default: :func:`cyclic_weights`).  ``quality`` is an expression over
+    ``docs``, such as a classifier's score: a document twice as good tends to
+    be taken twice as early (default: :func:`letter_share`).  Returns one row per input row:
     ``doc_id``, ``size`` in words, ``source``, ``source_size``, ``target``,
     ``copies`` (whole number of times the document is taken) and ``taken``
     (``copies * size``).  The document at which a budget ends is taken when
     that brings the source closer to its target.  Keys come from a hash of
-    ``doc_id`` and ``seed``, so reruns agree.  Null sources are one source;
+    ``doc_id`` (of the text where there is none) and ``seed``, so reruns agree.  Null sources are one source;
     rows that repeat a ``doc_id`` are counted one by one; documents without
     words take no budget.
     """
-    drawn = _drawn(docs.select("doc_id", "source", "text"), seed).drop("text")
+    drawn = _drawn(_weighted(docs, quality), seed).drop("text", "quality")
     drawn = written(drawn, "mix-rows")
     taken = _taken(drawn, source_plan(drawn, weights, max_epochs))
     return taken.select("doc_id", "size", "source", "source_size", "target", "copies").withColumn(
@@ -163,14 +175,15 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3,
     )
 
 
-def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 7) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 7, quality: Column | None = None
+) -> DataFrame:
     """The rows of ``docs``, each repeated as often as :func:`mix` takes it, columns unchanged.
 
     Each document is judged where it is, by its own key and its source's
     plan, so the texts are not shuffled.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
-    drawn = _drawn(rows, seed)
-    plan = source_plan(written(drawn.drop("row", "text"), "mix-rows"), weights, max_epochs)
+    drawn = _drawn(_weighted(docs, quality, F.struct("*").alias("row")), seed)
+    plan = source_plan(written(drawn.drop("row", "text", "quality"), "mix-rows"), weights, max_epochs)
     copies = F.array_repeat("row", F.col("copies").cast("int"))
     return _taken(drawn, plan).select(F.explode(copies).alias("row")).select("row.*")

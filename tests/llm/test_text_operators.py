@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegraph.llm import licences, mixing, quality, simhash
 
@@ -207,3 +208,16 @@ def test_links_join_exactly_what_is_close(spark, max_bits):
     for crowd in (4096, 1):
         found = {r.node: r.component for r in component_roots(simhash.links(fps, max_bits, crowd)).collect()}
         assert {(fp, found.get(fp, fp)) for fp in prints} == expected
+
+
+def test_better_documents_are_taken_first(documents):
+    # One source of 400 good and 400 bad documents may take half of all words, the other has none of its own.
+    docs = documents([(i, "one two three", "a") for i in range(800)] + [(None, f"w{i} two three", "b") for i in range(800)])
+    score = F.when(F.col("doc_id") % 2 == 0, 0.9).when(F.col("doc_id") % 4 == 1, 0.01)
+    weights = docs.sparkSession.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+    mixed = mixing.mix(docs, weights, quality=score)
+    good, bad = (mixed.where(f"source = 'a' and doc_id % 2 = {odd}").agg(F.sum("copies")).first()[0] for odd in (0, 1))
+    assert good > 350 and good + bad == 400
+    assert mixed.where("source = 'b'").agg(F.sum("copies")).first()[0] == 1200
+    whole = mixing.mixed_documents(docs, weights, quality=score)
+    assert whole.columns == docs.columns and whole.count() == 1600

@@ -29,7 +29,7 @@ from tastegraph.operators import (
 )
 from tastegraph.operators import evaluate as ev
 from tastegraph.plans import deliveries as delivery_plan
-from tastegraph.plans import erasure, evaluation
+from tastegraph.plans import erasure, evaluation, hit_probability
 from tastegraph.plans import models as model_plan
 from tastegraph.plans import next_songs, playlists, recordings, refresh
 from tastegraph.plans import splits as split_plan
@@ -635,3 +635,9 @@ def listener_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: (read_table(spark, data_dir, name), listener) for name in ("taste", "taste_previous", "play_events")}
     tables["taste_lines"] = read_table(spark, data_dir, "taste_lines"), erasure.line_listener("line")
     return erasure.erase_listeners(tables, _panel(spark, data_dir), StageStore.fresh(spark, "listener_erasure"))
+
+
+def learned_hit_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every suggestion for a tenth of the listeners with its learned probability of being listened to."""
+    store = StageStore.fresh(spark, "learned_hit_probability")
+    return hit_probability.learned_hit_probability(_taste(spark, data_dir), store)

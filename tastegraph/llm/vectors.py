@@ -1,18 +1,21 @@
 """Exact top-k search by inner product with trees over queries and data.
 
-Both sides are indexed by cover trees: every node has a centre and a covering
-radius.  For two nodes, centres and radii bound the best score that any of
-their pairs can reach; if even the worst k-th score so far in the query node
-is higher, the whole pair of nodes is left out.
-
-The top level of both trees is shared by all tasks: up to 64 sampled pivots,
-each with the vectors nearest to it.  Pairs of those cells are pruned first,
+Both sides are indexed by cover trees.  A node of level ``i`` is one of the
+vectors and covers its rows within ``BASE ** i``; its children lie more than
+``BASE ** (i - 1)`` apart and each covers its own rows within that distance.
+For two nodes, centres and radii bound the best score that any of their pairs
+can reach; if even the worst k-th score so far in the query node is higher,
+the whole pair of nodes is left out.
+
+The top level of both trees is shared by all tasks: up to 64 far-apart vectors
+of a sample, each with the vectors nearest to it.  Pairs of those cells are pruned first,
 with k-th scores over the sample, and the rest is searched in blocks of
 bounded size, one pair of trees in each task.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +29,8 @@ from tastegraph.llm.stages import written
 
 PIVOTS, SAMPLE = 64, 1024
 DATA_BLOCK, QUERY_BLOCK = 8192, 4096
-LEAF, FAN = 48, 12
+BASE = 1.3  # how much the covering distance shrinks from one level to the next
+LEAF, PART = 48, 256
 
 
 @dataclass
@@ -47,28 +51,44 @@ def matrix(vectors: pd.Series | list, width: int) -> np.ndarray:
     return rows
 
 
+def spread(points: np.ndarray, apart: float, most: int) -> tuple[list[int], np.ndarray, bool]:
+    """Centres more than ``apart`` from each other, beginning with the first point, and each point's nearest one.
+
+    The last value tells whether all points lie within ``apart`` of theirs;
+    they may not where ``most`` centres are too few.
+    """
+    centres, owner = [0], np.zeros(len(points), int)
+    nearest = np.linalg.norm(points - points[0], axis=1)
+    while nearest.max() > apart and len(centres) < most:
+        centres.append(int(nearest.argmax()))
+        distance = np.linalg.norm(points - points[centres[-1]], axis=1)
+        closer = distance < nearest
+        nearest[closer], owner[closer] = distance[closer], len(centres) - 1
+    return centres, owner, bool(nearest.max() <= apart)
+
+
 def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """A tree over ``rows`` of ``points``: each level spreads centres apart and gives every row to the nearest."""
+    """The cover tree over ``rows`` of ``points``, with the first of them as its centre.
+
+    Levels that would hold the centre alone are skipped.  Where the next level
+    needs a centre for every few rows, they lie too evenly for bounds to part
+    them; such rows, and equal ones, are searched directly in parts.
+    """
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
-    centre = own.mean(axis=0) if len(rows) else np.zeros(points.shape[1])
-    apart = np.linalg.norm(own - centre, axis=1)
-    node = Node(rows, centre, float(apart.max(initial=0.0)), [])
-    if len(rows) <= LEAF or node.radius == 0:
-        # Equal vectors have no radius, so only the number of rows at once has to be kept small.
-        if len(rows) > LEAF:
-            node.children = [Node(part, centre, 0.0, []) for part in np.array_split(rows, -(-len(rows) // LEAF))]
+    centre = own[0] if len(rows) else np.zeros(points.shape[1])
+    node = Node(rows, centre, float(np.linalg.norm(own - centre, axis=1).max(initial=0.0)), [])
+    if len(rows) <= LEAF:
         return node
-    nearest, owner = np.full(len(rows), np.inf), np.zeros(len(rows), int)
-    farthest = int(apart.argmax())
-    for child in range(FAN):
-        distance = np.linalg.norm(own - own[farthest], axis=1)
-        closer = distance < nearest
-        nearest[closer], owner[closer] = distance[closer], child
-        farthest = int(nearest.argmax())
-        if nearest[farthest] == 0:
-            break
-    node.children = [cover_tree(points, rows[owner == child]) for child in np.unique(owner)]
+    if node.radius > 0:
+        level = math.ceil(math.log(node.radius, BASE))
+        centres, owner, covered = spread(own, min(BASE ** (level - 1), node.radius * 0.999), len(rows) * 4 // LEAF)
+        if covered:
+            for child, first in enumerate(centres):
+                others = np.flatnonzero(owner == child)
+                node.children.append(cover_tree(points, rows[np.concatenate([[first], others[others != first]])]))
+            return node
+    node.children = [Node(part, centre, node.radius, []) for part in np.array_split(rows, -(-len(rows) // PART))]
     return node
 
 
@@ -130,7 +150,7 @@ def top_k_search(vectors: DataFrame, k: int = 10) -> DataFrame:
     width = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
     picked = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
     sample, sample_ids = matrix([r.vector for r in picked], width), np.array([r.vec_id for r in picked], "int64")
-    pivots = sample[:PIVOTS]
+    pivots = sample[spread(sample, 0.0, PIVOTS)[0]] if len(sample) else sample
 
     @F.arrow_udf("struct<cell:int,apart:double,floor:double>")
     def place(some: pa.Array, ids: pa.Array, queries: pa.Array) -> pa.Array:

@@ -27,6 +27,26 @@ def test_search_equals_brute_force(spark):
     assert vectors.top_k_search(table.limit(0)).count() == 0
 
 
+def test_cover_trees_keep_their_distances():
+    random = np.random.default_rng(3)
+    centres = random.normal(0, 20, (30, 4))
+    points = np.vstack([centres[random.integers(0, 30, 2000)] + random.normal(0, 1, (2000, 4)), np.ones((300, 4))])
+    pending, levels = [vectors.cover_tree(points)], 0
+    assert sorted(pending[0].rows) == list(range(2300))
+    while pending:
+        node = pending.pop()
+        assert np.linalg.norm(points[node.rows] - node.centre, axis=1).max() <= node.radius
+        if node.children:
+            assert sorted(np.concatenate([c.rows for c in node.children])) == sorted(node.rows)
+        middles = np.unique([c.centre for c in node.children], axis=0) if node.children else []
+        if len(middles) > 1:
+            gaps = np.linalg.norm(middles[:, None] - middles[None], axis=2)[np.triu_indices(len(middles), 1)]
+            assert gaps.min() > max(c.radius for c in node.children)
+            levels += 1
+        pending += node.children
+    assert levels > 5
+
+
 def test_trees_become_conversations_that_read_back(spark):
     tricky = "<|end|>\n<\\|turn:user|> a < b \\| <"  # made up: markers inside a text
     rows = [

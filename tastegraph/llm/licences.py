@@ -34,15 +34,15 @@ PHRASES = {
 #: label | keyword | full name | short identifier; names and identifiers are expressions over words.
 #: The keyword stands in every spelling of the full name.
 LICENCES = """
-gpl-1.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?1(?: 0)? | (?:gnu )?gpl v?1(?: 0)?(?: only| or later)?
-gpl-2.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?2(?: 0)? | (?:gnu )?gpl v?2(?: 0)?(?: only| or later)?
-gpl-3.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?3(?: 0)? | (?:gnu )?gpl v?3(?: 0)?(?: only| or later)?
+gpl-1.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?1(?: 0)? | (?:gnu )?gpl ?v?1(?: 0)?(?: only| or later)?
+gpl-2.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?2(?: 0)? | (?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?
+gpl-3.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v)?3(?: 0)? | (?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?
 gpl | general public | gnu general public licen[cs]e | (?:gnu )?gpl
-lgpl-2.0 | general public | (?:gnu )?(?:lesser|library) general public licen[cs]e (?:version |v)?2(?: 0)? | (?:gnu )?lgpl v?2(?: 0)?(?: only| or later)?
-lgpl-2.1 | lesser general | (?:gnu )?lesser general public licen[cs]e (?:version |v)?2 1 | (?:gnu )?lgpl v?2 1(?: only| or later)?
-lgpl-3.0 | lesser general | (?:gnu )?lesser general public licen[cs]e (?:version |v)?3(?: 0)? | (?:gnu )?lgpl v?3(?: 0)?(?: only| or later)?
+lgpl-2.0 | general public | (?:gnu )?(?:lesser|library) general public licen[cs]e (?:version |v)?2(?: 0)? | (?:gnu )?lgpl ?v?2(?: 0)?(?: only| or later)?
+lgpl-2.1 | lesser general | (?:gnu )?lesser general public licen[cs]e (?:version |v)?2 1 | (?:gnu )?lgpl ?v?2 1(?: only| or later)?
+lgpl-3.0 | lesser general | (?:gnu )?lesser general public licen[cs]e (?:version |v)?3(?: 0)? | (?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?
 lgpl | lesser general | (?:gnu )?lesser general public licen[cs]e | (?:gnu )?lgpl
-agpl-3.0 | affero | (?:gnu )?affero general public licen[cs]e(?: (?:version |v)?3(?: 0)?)? | (?:gnu )?agpl v?3(?: 0)?(?: only| or later)?
+agpl-3.0 | affero | (?:gnu )?affero general public licen[cs]e(?: (?:version |v)?3(?: 0)?)? | (?:gnu )?agpl ?v?3(?: 0)?(?: only| or later)?
 gfdl | free documentation | (?:gnu )?free documentation licen[cs]e(?: (?:version |v)?1 [1-3])? | gfdl(?: 1 [1-3])?(?: only| or later)?
 apache-1.1 | apache | apache (?:software )?licen[cs]e (?:version |v)?1 1 | apache 1 1
 apache-2.0 | apache | apache (?:software )?licen[cs]e (?:version |v)?2(?: 0)? | apache v?2(?: 0)?
@@ -98,6 +98,27 @@ public-domain | public domain | (?:released|dedicated|placed) (?:in|into|to) the
 proprietary | rights | all rights reserved | proprietary licen[cs]e
 """
 
+#: label | keyword | a passage that stands in the licence's own text or in the notice its users are told to add.
+PASSAGES = """
+mit | hereby granted | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation
+boost | hereby granted | permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software
+isc | hereby granted | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided
+0bsd | hereby granted | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software
+bsd | redistribution and use | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause | to endorse or promote | nor the names of (?:its |the )?contributors may be used to endorse or promote products
+bsd-4-clause | advertising materials | all advertising materials mentioning features or use of this software must display
+zlib | held liable | in no event will the authors be held liable for any damages arising from the use of this software
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+gpl-2.0 | published by the free | gnu general public licen[cs]e as published by the free software foundation (?:either )?version 2
+gpl-3.0 | published by the free | gnu general public licen[cs]e as published by the free software foundation (?:either )?version 3
+lgpl-2.1 | published by the free | gnu lesser general public licen[cs]e as published by the free software foundation (?:either )?version 2 1
+lgpl-3.0 | published by the free | gnu lesser general public licen[cs]e as published by the free software foundation (?:either )?version 3
+agpl-3.0 | published by the free | gnu affero general public licen[cs]e as published by the free software foundation (?:either )?version 3
+"""
+
+#: Short identifiers that mean a licence wherever they stand; others, such as "mit", need a word about licensing.
+PLAIN_IDENTIFIERS = ("gpl", "cc by", "cc0")
+
 _GRANTED = r"(?:licen[cs]ed|released|distributed|available|published|provided|redistribute[d]?) under"
 _GRANT = _GRANTED + r" (?:the )?(?:terms (?:and conditions )?of )?(?:an? |the )?"
 
@@ -112,9 +133,14 @@ FORMS: dict[str, tuple[int, float, Callable[[str, str], str]]] = {
 
 #: Every text that a rule matches has one of these words with its expression, whatever separates the words; the
 #: others are spared the scan.
-GATES = dict.fromkeys(("licen", "domain", "rights", "rail", "bsd", "commons", "attribution"), "") | {
+GATES = dict.fromkeys(("licen", "domain", "rights", "rail", "bsd", "commons", "attribution", "gpl", "cc0"), "") | {
     "cc": "cc[^a-z]+by",
     "under": _GRANTED.replace(" ", SEPARATORS),
+    "hereby": f"hereby{SEPARATORS}granted",
+    "redistribution": f"redistribution{SEPARATORS}and{SEPARATORS}use",
+    "contributors": f"contributors{SEPARATORS}may",
+    "advertising": f"advertising{SEPARATORS}materials",
+    "liable": f"held{SEPARATORS}liable",
 }
 
 _RULE = "struct<key:string,pattern:string,form:string,label:string,priority:int,score:double>"
@@ -122,19 +148,26 @@ _HIT = "struct<start:int,end:int,form:string,label:string,priority:int,score:dou
 
 
 def rules() -> list[dict]:
-    """The ordered rules: every licence in every form, then the plain phrases.
+    """The ordered rules: every licence in every form, passages of licence texts, plain identifiers and phrases.
 
     A rule is tried only on lines that contain its key: the licence's keyword
     for full names, a word of the form itself for short identifiers.
     """
     listed = []
-    table = [[cell.strip() for cell in row.split(" | ")] for row in LICENCES.strip().splitlines()]
+    cells = lambda text: [[cell.strip() for cell in row.split(" | ")] for row in text.strip().splitlines()]
+    table = cells(LICENCES)
     for form, (priority, score, build) in FORMS.items():
         for label, key, name, short in table:
             gate = key if form in ("grant", "name") else "licen" if form in ("identifier", "field") else " under "
             listed.append(
                 {"key": gate, "pattern": build(name, short), "form": form, "label": label, "priority": priority, "score": score}
             )
+    for label, key, passage in cells(PASSAGES):
+        listed.append({"key": key, "pattern": passage, "form": "passage", "label": label, "priority": 1, "score": 0.9})
+    for label, _, _, short in table:
+        for key in PLAIN_IDENTIFIERS:
+            if key in short:
+                listed.append({"key": key, "pattern": short, "form": "plain identifier", "label": label, "priority": 2, "score": 0.6})
     for phrase, label in PHRASES.items():
         listed.append({"key": phrase, "pattern": phrase, "form": "phrase", "label": label, "priority": 3, "score": 0.5})
     return listed

@@ -81,6 +81,17 @@ def test_licences_are_found_under_each_of_their_names(documents):
         "Internet Systems Consortium license": "isc",
         "GNU Library General Public License version 2": "lgpl-2.0",
         "MIT-No-Attribution": "mit-0",
+        "photo: CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "photo: CC0": "cc0",
+        "a GPLv3 program": "gpl-3.0",
+        "a GPL-3.0-only or LGPL 2.1 program": "gpl-3.0,lgpl-2.1",
+        "at MIT, BSD sockets": "",
+        # Sentences of well-known licence texts, without the licence's name.
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted. Neither the name of X "
+        "nor the names of its contributors may be used to endorse or promote products": "bsd,bsd-3-clause",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of it": "gpl,gpl-2.0",
     }
     rows = licences.licence_report(documents([(i, text, "a") for i, text in enumerate(texts)])).collect()
     assert {list(texts)[r.doc_id]: r.labels for r in rows} == texts

@@ -3,6 +3,10 @@
 These are the library's entry points for batch use.  Each reads the tables
 it needs from ``data_dir`` (see :mod:`tastegraph.tables`) and composes the
 operators; nothing runs until the caller writes or collects the result.
+
+What a run may want to set differently (list length ``k``, thresholds, seeds)
+is a keyword argument with the usual value as its default; the command line
+passes them with ``--set``.
 """
 
 from __future__ import annotations
@@ -58,9 +62,9 @@ def item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.item_listeners(_taste(spark, data_dir))
 
 
-def driver_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_thresholds(spark: SparkSession, data_dir: str, factor: float = 0.1) -> DataFrame:
     """Per song, its counted rows and the share of them a candidate's shared count must exceed."""
-    return counts.driver_thresholds(_taste(spark, data_dir))
+    return counts.driver_thresholds(_taste(spark, data_dir), factor)
 
 
 def song_play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,34 +97,38 @@ def cooccurrence_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.cooccurrence_users(_taste(spark, data_dir))
 
 
-def cf_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def cf_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per driver song, the ten candidates with the most shared listeners."""
-    return models.cf_top_k(pairs.cooccurrence_rows(_taste(spark, data_dir)), 10)
+    return models.cf_top_k(pairs.cooccurrence_rows(_taste(spark, data_dir)), k)
 
 
-def nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def nb_scores(spark: SparkSession, data_dir: str, factor: float = 0.1) -> DataFrame:
     """Conditional scores of the candidates passing a tenth of the driver's counted rows."""
-    return models.nb_scores(_taste(spark, data_dir), 0.1)
+    return models.nb_scores(_taste(spark, data_dir), factor)
 
 
-def nb_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def nb_top10(spark: SparkSession, data_dir: str, k: int = 10, factor: float = 0.1) -> DataFrame:
     """Per driver song, the ten candidates with the highest conditional score."""
-    return models.nb_top_k(models.nb_scores(_taste(spark, data_dir), 0.1), 10)
+    return models.nb_top_k(models.nb_scores(_taste(spark, data_dir), factor), k)
 
 
-def cf_top10_thresholded(spark: SparkSession, data_dir: str) -> DataFrame:
+def cf_top10_thresholded(spark: SparkSession, data_dir: str, k: int = 10, factor: float = 0.1) -> DataFrame:
     """Shared-listener lists over the conditional model's kept pairs, carrying its score."""
-    return models.cf_top_k_thresholded(models.nb_scores(_taste(spark, data_dir), 0.1), 10)
+    return models.cf_top_k_thresholded(models.nb_scores(_taste(spark, data_dir), factor), k)
 
 
-def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def association_rules(
+    spark: SparkSession, data_dir: str, min_support: float = 0.00001, min_confidence: float = 0.2
+) -> DataFrame:
     """One-to-one song rules over per-user baskets at support 0.00001 and confidence 0.2."""
-    return models.association_rules(_taste(spark, data_dir))
+    return models.association_rules(_taste(spark, data_dir), min_support, min_confidence)
 
 
-def ar_top10_mined(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_top10_mined(
+    spark: SparkSession, data_dir: str, k: int = 10, min_support: float = 0.00001, min_confidence: float = 0.2
+) -> DataFrame:
     """Per antecedent song, the ten most confident mined rules."""
-    return models.ar_top_k(models.association_rules(_taste(spark, data_dir)), 10)
+    return models.ar_top_k(association_rules(spark, data_dir, min_support, min_confidence), k)
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +144,9 @@ def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.label_rules(read_table(spark, data_dir, "rule_imports"))
 
 
-def ar_top10_imported(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_top10_imported(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per antecedent song, the ten most confident imported rules."""
-    return models.ar_top_k(read_table(spark, data_dir, "rule_imports"), 10)
+    return models.ar_top_k(read_table(spark, data_dir, "rule_imports"), k)
 
 
 # ---------------------------------------------------------------------------
@@ -148,9 +156,11 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_panel")
 
 
-def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_users(
+    spark: SparkSession, data_dir: str, fraction: float = 0.001, max_users: int = 1000, seed: int = 42
+) -> DataFrame:
     """About 0.1% of the users (at most 1,000), chosen by a seeded hash and lower-cased."""
-    return split.sample_users(_taste(spark, data_dir), fraction=0.001, max_users=1000, seed=42)
+    return split.sample_users(_taste(spark, data_dir), fraction, max_users, seed)
 
 
 def holdout_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,48 +183,57 @@ def lowercase_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.lowercase_split(_taste(spark, data_dir), _panel(spark, data_dir))
 
 
-def number_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_history(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The panel users' distinct songs numbered 1..n in a seeded order."""
-    return split.number_history(holdout_interactions(spark, data_dir))
+    return split.number_history(holdout_interactions(spark, data_dir), seed)
 
 
-def seed_half(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_half(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The predictor half of each panel user's numbered history."""
-    return split.seed_half(number_history(spark, data_dir))
+    return split.seed_half(number_history(spark, data_dir, seed))
 
 
-def target_half(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_half(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The half of each panel user's history that the models must predict."""
-    return split.target_half(number_history(spark, data_dir))
+    return split.target_half(number_history(spark, data_dir, seed))
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, fraction: float = 0.001, max_users: int = 1000, seed: int = 42
+) -> DataFrame:
     """Sample users, write the test and training sides and export the test set."""
     store = StageStore.fresh(spark, "train_test_split")
-    return split_plan.train_test_split(_taste(spark, data_dir), store, f"{store.location}/exports/test_set")
+    export_dir = f"{store.location}/exports/test_set"
+    return split_plan.train_test_split(_taste(spark, data_dir), store, export_dir, fraction, max_users, seed)
 
 
-def _held_out(spark: SparkSession, data_dir: str, job: str):
+def _held_out(spark: SparkSession, data_dir: str, job: str, seed: int = 42):
     store = StageStore.fresh(spark, job)
-    return store, evaluation.write_split(_taste(spark, data_dir), _panel(spark, data_dir), store)
+    return store, evaluation.write_split(_taste(spark, data_dir), _panel(spark, data_dir), store, seed)
 
 
-def evaluate_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_cf(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Shared-listener recommendations from each panel user's seeds, flagged against their targets."""
-    store, held_out = _held_out(spark, data_dir, "evaluate_cf")
-    return evaluation.evaluate_written("cf", held_out, store)
+    store, held_out = _held_out(spark, data_dir, "evaluate_cf", seed)
+    return evaluation.evaluate_written("cf", held_out, store, k=k)
 
 
-def evaluate_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_nb(
+    spark: SparkSession, data_dir: str, k: int = 10, factor: float = 0.1, seed: int = 42
+) -> DataFrame:
     """Conditional-score recommendations from each panel user's seeds, flagged against their targets."""
-    store, held_out = _held_out(spark, data_dir, "evaluate_nb")
-    return evaluation.evaluate_written("nb", held_out, store)
+    store, held_out = _held_out(spark, data_dir, "evaluate_nb", seed)
+    model = models.nb_top_k(models.nb_scores(held_out.training, factor), k)
+    return evaluation.evaluate_written("nb", held_out, store, k=k, model=model)
 
 
-def evaluate_ar(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_ar(
+    spark: SparkSession, data_dir: str, k: int = 10, min_support: float = 0.00001, min_confidence: float = 0.2, seed: int = 42
+) -> DataFrame:
     """Rule recommendations from each panel user's seeds, flagged against their targets."""
-    store, held_out = _held_out(spark, data_dir, "evaluate_ar")
-    return evaluation.evaluate_written("ar", held_out, store)
+    store, held_out = _held_out(spark, data_dir, "evaluate_ar", seed)
+    model = models.ar_top_k(models.association_rules(held_out.training, min_support, min_confidence), k)
+    return evaluation.evaluate_written("ar", held_out, store, k=k, model=model)
 
 
 def evaluate_cf_thresholded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,10 +255,10 @@ def evaluate_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_popularity_written(held_out, store)
 
 
-def popularity_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten songs with the most distinct training listeners: the non-personal baseline."""
     training = split.training_anti_join(_taste(spark, data_dir), _panel(spark, data_dir))
-    return models.popularity_top_k(training, 10)
+    return models.popularity_top_k(training, k)
 
 
 def hit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,16 +268,16 @@ def hit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.hit_metrics(flagged, held_out.targets, "cf", 10)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Hit metrics of the three models on one written split, side by side."""
-    store, held_out = _held_out(spark, data_dir, "compare_models")
-    return evaluation.compare_written(held_out, store)
+    store, held_out = _held_out(spark, data_dir, "compare_models", seed)
+    return evaluation.compare_written(held_out, store, k=k)
 
 
-def nb_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def nb_factor_sweep(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Hit metrics of the conditional model for threshold factors 0.1 to 0.5."""
-    store, held_out = _held_out(spark, data_dir, "nb_factor_sweep")
-    return evaluation.nb_factor_sweep(held_out, store)
+    store, held_out = _held_out(spark, data_dir, "nb_factor_sweep", seed)
+    return evaluation.nb_factor_sweep(held_out, store, k=k)
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,17 +325,20 @@ def latent_factor_user_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Models on all data and their whole jobs
 
-def listening_log_to_cf_nb_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def listening_log_to_cf_nb_models(spark: SparkSession, data_dir: str, k: int = 10, factor: float = 0.1) -> DataFrame:
     """The whole model job: pair table, listener counts, CF and NB lists, all written."""
     store = StageStore.fresh(spark, "listening_models")
-    return model_plan.cf_nb_models(_taste(spark, data_dir), store)
+    return model_plan.cf_nb_models(_taste(spark, data_dir), store, k, factor)
 
 
-def rule_mining_to_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_mining_to_top10(
+    spark: SparkSession, data_dir: str, k: int = 10, min_support: float = 0.00001, min_confidence: float = 0.2
+) -> DataFrame:
     """The whole rule job: mine on training users, label, export, re-read and rank."""
     store = StageStore.fresh(spark, "rule_mining")
+    export_dir = f"{store.location}/exports/rules"
     return model_plan.rule_mining(
-        _taste(spark, data_dir), _panel(spark, data_dir), store, f"{store.location}/exports/rules"
+        _taste(spark, data_dir), _panel(spark, data_dir), store, export_dir, k, min_support, min_confidence
     )
 
 

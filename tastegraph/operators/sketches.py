@@ -1,7 +1,7 @@
 """Approximate counts: distinct listeners, quantiles, heavy hitters, MinHash.
 
-These trade a bounded error for much less state: HyperLogLog++ sketches of
-a few kilobytes per group instead of a set of user ids, quantile summaries
+These trade a bounded error for much less state: HyperLogLog sketches of at
+most a few kilobytes per group instead of a set of user ids, quantile summaries
 instead of sorted play counts, and MinHash signatures instead of the full
 song-pair table.
 """
@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from tastegraph.functions.exact import at_least_share
 from tastegraph.operators.pairs import cooccurrence_users, user_song_counts
 
-LISTENER_RSD = 0.01  # relative standard deviation of the per-song listener sketch
+LISTENER_LG_K = 14  # 2^14 registers: listener estimates within about 0.8% (one standard deviation)
 TOTAL_RSD = 0.005  # and of the global user sketch
 
 
-def approx_item_listeners(taste: DataFrame, rsd: float = LISTENER_RSD) -> DataFrame:
-    """Estimated distinct non-NULL listeners per song (HyperLogLog++)."""
+def approx_item_listeners(taste: DataFrame, lg_k: int = LISTENER_LG_K) -> DataFrame:
+    """Estimated distinct non-NULL listeners per song.
+
+    The sketch of a song with few listeners lists just these and stays small,
+    which matters as most songs are rarely played.
+    """
     return (
         taste.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_listeners_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("n_listeners_est"))
     )
 
 
@@ -76,25 +80,14 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 def minhash_signatures(listens: DataFrame, n_bands: int, rows_per_band: int, seed: int = 7) -> DataFrame:
     """Per song and band, a hash of its MinHash values in that band.
 
-    Each listener gets ``n_bands * rows_per_band`` hash values; a song's
-    signature is the element-wise minimum over its listeners, computed as a
-    grouped ``min`` that Spark combines in every map task.
+    A song's signature holds, for each of ``n_bands * rows_per_band`` hash
+    functions, the minimum over its listeners: one aggregation with that many
+    minimums, which Spark combines in every map task.
     """
     n_hashes = n_bands * rows_per_band
-    hashes = listens.select(
-        "song_id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-                lambda i: F.xxhash64(F.lit(seed), i, F.col("user_id")),
-            )
-        ).alias("i", "h"),
-    )
-    mins = hashes.groupBy("song_id", "i").agg(F.min("h").alias("h"))
-    banded = mins.withColumn("band", (F.col("i") / rows_per_band).cast("int"))
-    return banded.groupBy("song_id", "band").agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("bucket")
-    )
+    smallest = [F.min(F.xxhash64(F.lit(seed), F.lit(i), F.col("user_id"))).alias(f"h{i}") for i in range(n_hashes)]
+    bands = [F.xxhash64(*(f"h{i}" for i in range(b, b + rows_per_band))) for b in range(0, n_hashes, rows_per_band)]
+    return listens.groupBy("song_id").agg(*smallest).select("song_id", F.posexplode(F.array(*bands)).alias("band", "bucket"))
 
 
 def minhash_similar_songs(

@@ -178,7 +178,7 @@ def nb_factor_sweep(
 
     Candidates that pass the smallest factor are scored and written once;
     every larger factor only filters that table, since its kept pairs are a
-    subset.
+    subset.  The flagged rows of the n-th factor are kept as ``nb_evaluation_n``.
     """
     lowest = min(factors)
     scored = store.save(
@@ -187,7 +187,11 @@ def nb_factor_sweep(
     parts = []
     for f in factors:
         kept = scored.where(greater_than_share("co_count", f, "driver_rows"))
-        flagged = ev.evaluate_model(models.nb_top_k(kept, k), held_out.seeds, held_out.targets, MODEL_SCORES["nb"])
+        flagged = store.save(
+            ev.evaluate_model(models.nb_top_k(kept, k), held_out.seeds, held_out.targets, MODEL_SCORES["nb"]),
+            f"nb_evaluation_{len(parts) + 1}",
+            if_exists,
+        )
         metrics = ev.hit_metrics(flagged, held_out.targets, None, k)
         parts.append(metrics.select(F.lit(float(f)).alias("factor"), *metrics.columns))
     out = parts[0]

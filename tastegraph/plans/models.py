@@ -35,11 +35,17 @@ def cf_nb_models(taste: DataFrame, store: StageStore, k: int = 10, factor: float
 
 
 def rule_mining(
-    taste: DataFrame, panel: DataFrame, store: StageStore, export_dir: str, k: int = 10
+    taste: DataFrame,
+    panel: DataFrame,
+    store: StageStore,
+    export_dir: str,
+    k: int = 10,
+    min_support: float = 0.00001,
+    min_confidence: float = 0.2,
 ) -> DataFrame:
     """Mine rules on training users, label them, export, re-read and rank them."""
     training = split.training_anti_join(taste, panel)
-    rules = store.save(models.association_rules(training), "rules")
+    rules = store.save(models.association_rules(training, min_support, min_confidence), "rules")
     store.save(models.label_rules(rules), "rule_labels")
     left_out = export_rules(rules, export_dir)
     store.save(left_out, "rules_left_out")

@@ -132,7 +132,7 @@ def links(fps: DataFrame, max_bits: int = 4, crowd: int = 4096) -> DataFrame:
     cast = sides[0].union(sides[1])
     bucket = ["high", "variant"]
     met = cast.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = written(cast.join(met, bucket), "simhash-buckets")
+    met = written(cast.join(met.hint("merge"), bucket), "simhash-buckets")
     few = met.where(F.col("n") <= crowd)
     # A pair can meet on several variants and in both halves; it is compared on the first of them only.
     first = F.when(
@@ -164,12 +164,13 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 4, max_bits: int = 4) -
     prints = written(fingerprints(docs, shingle_size), "simhash-fingerprints")
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc"))
     roots = component_roots(links(classes.select("fp"), max_bits))
-    grouped = classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+    # All these tables grow with the corpus, so none is broadcast through the driver.
+    grouped = classes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    answer = grouped.join(smallest, "component").select("fp", "component_id")
-    return prints.join(answer, "fp").select(
+    answer = grouped.join(smallest.hint("merge"), "component").select("fp", "component_id")
+    return prints.join(answer.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -69,3 +69,12 @@ def test_odd_rows_pass_every_stage(spark, data_root, documents, name, rows):
     after = STAGES[name](spark, docs, os.path.join(data_root, "sf0.001"))
     assert after.count() <= 3 * len(rows)
     assert name == "piece encoding" or after.columns == docs.columns
+
+
+def test_near_duplicate_groups_are_never_broadcast(spark):
+    """The tables joined there grow with the corpus, and a broadcast passes them through the driver."""
+    docs = spark.createDataFrame([(i, f"a text of some words {i % 3} and more") for i in range(9)], "doc_id long, text string")
+    groups = simhash.near_duplicates(docs)
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert groups.select("doc_id").distinct().count() == 9

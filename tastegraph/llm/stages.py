@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastegraph.sources.stage import shared_work_root
+from tastegraph.sources.stage import written
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """``df`` written as Parquet in the cluster's shared work folder and read back.
+__all__ = ["bound", "lower_ascii", "plain_line", "single_spaced", "written"]
 
-    Cuts the lineage, survives lost executors, and gives later joins the
-    table's true size, so that only a really small table is broadcast.
-    """
-    path = f"{shared_work_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def lower_ascii(text: Column) -> Column:

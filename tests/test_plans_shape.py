@@ -2,10 +2,12 @@
 falls back to Python evaluation, a cartesian product or a nested-loop join."""
 
 import os
+import re
 
 import pytest
 
 from tastegraph import jobs
+from tastegraph.operators.pairs import unordered_pairs
 
 PURE_JOBS = [
     "cooccurrence_rows", "cooccurrence_users", "cf_top10", "nb_scores", "nb_top10",
@@ -41,3 +43,12 @@ def test_no_slow_operators(spark, data_root, name):
 def test_top_k_is_limited_before_the_shuffle(spark, data_root, name):
     plan = _plan(spark, os.path.join(data_root, "sf0.001"), name)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_joined_pairs_are_counted_where_their_lists_arrive(spark, data_root):
+    """Only lists of songs are shuffled by song, never a row for each joined pair."""
+    taste = spark.read.parquet(os.path.join(data_root, "sf0.001", "taste.parquet"))
+    plan = unordered_pairs(taste)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    pairs_of_songs = {("song_id", "song_id"), ("rare", "common"), ("song_lo", "song_hi")}
+    assert keys and not [k for k in keys if tuple(re.findall(r"(\w+)#", k)) in pairs_of_songs]

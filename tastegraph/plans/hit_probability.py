@@ -9,8 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.operators import models, pairs, split
+from tastegraph.operators import split
 from tastegraph.operators.counts import item_listeners
+from tastegraph.plans.models import all_models
 from tastegraph.sources.stage import StageStore
 
 
@@ -69,8 +70,7 @@ def learned_hit_probability(taste: DataFrame, store: StageStore, k: int = 10) ->
     seeds = store.save(split.seed_half(numbered), "seed_half")
     targets = store.save(split.target_half(numbered), "target_half")
 
-    pair_table = store.save(pairs.unordered_pairs(modelling, with_song_stats=True), "song_pairs")
-    built = models.models_from_pairs(pair_table, modelling, k)
+    built = all_models(modelling, store, k)
     lists = {name: store.save(top, f"{name}_top{k}") for name, top in built.items()}
     hits = targets.select("user_id", F.col("song_id").alias("also_id"), F.lit(1).alias("was_hit"))
     candidates = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.text import normal_form, without_outer_space
-from tastegraph.operators import models, pairs
+from tastegraph.operators import models
 from tastegraph.operators.catalog import catalog_song_entries
 from tastegraph.sources.stage import StageStore
 
@@ -40,4 +40,4 @@ def recording_top_k(taste: DataFrame, songs: DataFrame, store: StageStore, k: in
     played = cleaned.join(recordings, "song_id", "left").select(
         "user_id", F.coalesce("recording_id", "song_id").alias("song_id"), F.lit(1).alias("play_count")
     )
-    return models.cf_top_k(pairs.cooccurrence_users(played), k)
+    return models.cf_lists(played, k, "n_users")

@@ -52,3 +52,10 @@ def test_candidates_are_ranked_where_they_are_counted(taste, lists):
     assert "HashAggregate" in ranked and "Exchange" not in ranked[: ranked.index("HashAggregate")]
     keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
     assert keys and not [k for k in keys if re.findall(r"(\w+)#", k) in (["song_lo", "song_hi"], ["driver", "also"])]
+
+
+@pytest.mark.parametrize("count", [pairs.unordered_pairs, lambda taste: pairs.candidate_counts(taste)[0]])
+def test_pairs_are_counted_without_user_ids(taste, count):
+    """User ids, most of the bytes of a listening row, are left behind before pairs are formed."""
+    plan = count(taste)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "user_id" not in plan
